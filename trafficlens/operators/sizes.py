@@ -30,7 +30,8 @@ def size_histogram(packets: DataFrame, key: str = "resp_h", epoch: str = config.
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def top_sizes(histogram: DataFrame, k: int = config.TOP_SIZES, min_count: int | None = None) -> DataFrame:
+def top_sizes(histogram: DataFrame, k: int = config.TOP_SIZES, min_count: int | None = None,
+              group: list[str] = GROUP) -> DataFrame:
     """The ``k`` most frequent sizes per host and epoch, ties to the smaller size.
 
     Adds ``rank`` (from 1) and ``epsilon`` (0: counts are exact). With
@@ -40,27 +41,27 @@ def top_sizes(histogram: DataFrame, k: int = config.TOP_SIZES, min_count: int |
     """
     if min_count is not None:
         histogram = histogram.filter(F.col("n") >= F.lit(min_count))
-    w = Window.partitionBy(*GROUP).orderBy(F.col("n").desc(), F.col("size").asc())
+    w = Window.partitionBy(*group).orderBy(F.col("n").desc(), F.col("size").asc())
     return (histogram.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= F.lit(k))
             .withColumn("epsilon", F.lit(0).cast("long")))
 
 
-def size_bands(histogram: DataFrame, deviation: int = config.SIZE_DEVIATION) -> DataFrame:
+def size_bands(histogram: DataFrame, deviation: int = config.SIZE_DEVIATION, group: list[str] = GROUP) -> DataFrame:
     """For each observed size ``s``: packets (``n``) and distinct sizes (``n_sizes``) in ``[s-d, s+d]``.
 
     A range frame over the size-sorted histogram of one host and epoch;
     the frame spans at most ``2d+1`` histogram rows.
     """
-    w = Window.partitionBy(*GROUP).orderBy(F.col("size")).rangeBetween(-deviation, deviation)
-    return histogram.select(*GROUP, "size",
+    w = Window.partitionBy(*group).orderBy(F.col("size")).rangeBetween(-deviation, deviation)
+    return histogram.select(*group, "size",
                             F.sum("n").over(w).alias("n"),
                             F.count(F.lit(1)).over(w).alias("n_sizes"))
 
 
-def best_band(bands: DataFrame, threshold: int = config.SIZE_THRESHOLD) -> DataFrame:
+def best_band(bands: DataFrame, threshold: int = config.SIZE_THRESHOLD, group: list[str] = GROUP) -> DataFrame:
     """The fullest band with ``n >= threshold`` per host and epoch, ties to the smallest size."""
     best = F.max_by(F.struct("size", "n", "n_sizes"), F.struct(F.col("n"), -F.col("size")))
     return (bands.filter(F.col("n") >= F.lit(threshold))
-            .groupBy(*GROUP).agg(best.alias("b"))
-            .select(*GROUP, "b.size", "b.n", "b.n_sizes"))
+            .groupBy(*group).agg(best.alias("b"))
+            .select(*group, "b.size", "b.n", "b.n_sizes"))
