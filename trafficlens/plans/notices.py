@@ -8,15 +8,21 @@ epochs are not suppressed.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens import config
 
+# The header writer runs in Python workers; ship it by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Columns and types of the monitor's notice log, in order.
 NOTICE_FIELDS = [
     ("ts", "time"), ("uid", "string"), ("id.orig_h", "addr"), ("id.orig_p", "port"), ("id.resp_h", "addr"),
