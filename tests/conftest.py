@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -66,7 +67,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if hasattr(v, "item") and not hasattr(v, "tolist") or type(v).__module__ == "numpy" and hasattr(v, "item"):
+    if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, float):
         if math.isnan(v):

@@ -34,7 +34,8 @@ def top_sizes(histogram: DataFrame, k: int = config.TOP_SIZES, min_count: int |
               group: list[str] = GROUP) -> DataFrame:
     """The ``k`` most frequent sizes per host and epoch, ties to the smaller size.
 
-    Adds ``rank`` (from 1) and ``epsilon`` (0: counts are exact). With
+    Adds ``rank`` (from 1) and, unless the input carries error bounds,
+    ``epsilon`` (0: counts are exact). With
     ``min_count``, sizes below it are dropped before ranking; as ranking is
     by count, this keeps exactly the top-``k`` sizes that reach it while
     shuffling far fewer rows.
@@ -42,9 +43,10 @@ def top_sizes(histogram: DataFrame, k: int = config.TOP_SIZES, min_count: int |
     if min_count is not None:
         histogram = histogram.filter(F.col("n") >= F.lit(min_count))
     w = Window.partitionBy(*group).orderBy(F.col("n").desc(), F.col("size").asc())
-    return (histogram.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.lit(k))
-            .withColumn("epsilon", F.lit(0).cast("long")))
+    ranked = histogram.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
+    if "epsilon" not in histogram.columns:
+        ranked = ranked.withColumn("epsilon", F.lit(0).cast("long"))
+    return ranked
 
 
 def size_bands(histogram: DataFrame, deviation: int = config.SIZE_DEVIATION, group: list[str] = GROUP) -> DataFrame:
