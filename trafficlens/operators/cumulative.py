@@ -25,11 +25,10 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if buckets > 1 else []
     v = F.col(order_col)
-    if bounds:
-        bucket = F.aggregate(F.array(*[F.lit(float(b)) for b in bounds]), F.lit(0),
-                             lambda acc, b: acc + (v.cast("double") > b).cast("int"))
-    else:
-        bucket = F.lit(0)
+    # The bucket is the number of boundaries below the value: a sum of comparisons.
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + (v.cast("double") > F.lit(float(b))).cast("int")
     # Buckets in processing order: for a descending total, the highest values come first.
     step = (F.lit(len(bounds)) - bucket) if descending else bucket
     keyed = df.withColumn("_bucket", step)

@@ -27,30 +27,36 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
 
 
 def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per distinct finite score, with cumulative counts from the top score down."""
+    """Positives and negatives per distinct finite score, with cumulative counts from the top score down.
+
+    The per-score table (one row per distinct score) is checkpointed once:
+    the bucket boundaries, class totals and running totals all read it.
+    """
+    from trafficlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     scored = df.filter(finite(score)).select(F.col(score).cast("double").alias("threshold"),
-                                             (F.col(label).cast("int") == 1).alias("_pos"))
-    per = scored.groupBy("threshold").agg(F.count_if("_pos").alias("pos"), F.count_if(~F.col("_pos")).alias("neg"))
+                                             F.coalesce(F.col(label).cast("int") == 1, F.lit(False)).alias("_pos"))
+    per = scored.groupBy("threshold").agg(F.count_if("_pos").alias("pos"),
+                                          F.count_if(~F.col("_pos")).alias("neg")).checkpoint()
     # One row of class totals, attached to every score row through a constant key.
-    totals = scored.agg(F.count_if("_pos").alias("P"), F.count_if(~F.col("_pos")).alias("N"))
+    totals = per.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
     cum = running_totals(per, "threshold", ["pos", "neg"])
     return cum.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def pr_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Precision and recall at every distinct score, plus the start point (recall 0, precision 1)."""
-    c = score_counts(df, label, score)
+def pr_points(c: DataFrame) -> DataFrame:
+    """Precision-recall points from :func:`score_counts`, plus the start point (recall 0, precision 1)."""
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     points = c.select("threshold",
                       F.try_divide(tp.cast("double"), (tp + fp).cast("double")).alias("precision"),
                       F.try_divide(tp.cast("double"), F.col("P").cast("double")).alias("recall"))
-    start = df.sparkSession.createDataFrame([(None, 1.0, 0.0)], "threshold double, precision double, recall double")
+    start = c.sparkSession.createDataFrame([(None, 1.0, 0.0)], "threshold double, precision double, recall double")
     return points.unionByName(start)
 
 
-def roc_curve(df: DataFrame, label: str = "label", score: str = "score", undefined_as_zero: bool = False) -> DataFrame:
-    """False- and true-positive rates at every distinct score, plus the start point (0, 0)."""
-    c = score_counts(df, label, score)
+def roc_points(c: DataFrame, undefined_as_zero: bool = False) -> DataFrame:
+    """ROC points from :func:`score_counts`, plus the start point (0, 0)."""
 
     def rate(num, den):
         r = F.try_divide(num.cast("double"), den.cast("double"))
@@ -58,13 +64,12 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score", undefin
 
     points = c.select("threshold", rate(F.col("cum_neg"), F.col("N")).alias("fpr"),
                       rate(F.col("cum_pos"), F.col("P")).alias("tpr"))
-    start = df.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
+    start = c.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return points.unionByName(start)
 
 
-def pr_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Trapezoid area under the precision-recall curve, from (recall 0, precision 1)."""
-    c = score_counts(df, label, score)
+def pr_area(c: DataFrame) -> DataFrame:
+    """Trapezoid area under the precision-recall curve of :func:`score_counts` output."""
     tp, fp, P = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double"), F.col("P").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     prec = tp / (tp + fp)
@@ -73,9 +78,8 @@ def pr_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFra
     return c.agg(F.sum(area).alias("pr_auc"), (F.count(F.lit(1)) + 1).alias("points"))
 
 
-def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Trapezoid area under the ROC curve from (0, 0); NULL without positives or negatives."""
-    c = score_counts(df, label, score)
+def roc_area(c: DataFrame) -> DataFrame:
+    """Trapezoid area under the ROC curve of :func:`score_counts` output; NULL without both classes."""
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
@@ -83,6 +87,26 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFr
     return c.agg(F.sum(area).alias("roc_auc"), (F.count(F.lit(1)) + 1).alias("points"))
 
 
+def pr_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Precision and recall at every distinct score, plus the start point (recall 0, precision 1)."""
+    return pr_points(score_counts(df, label, score))
+
+
+def roc_curve(df: DataFrame, label: str = "label", score: str = "score", undefined_as_zero: bool = False) -> DataFrame:
+    """False- and true-positive rates at every distinct score, plus the start point (0, 0)."""
+    return roc_points(score_counts(df, label, score), undefined_as_zero)
+
+
+def pr_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Trapezoid area under the precision-recall curve, from (recall 0, precision 1)."""
+    return pr_area(score_counts(df, label, score))
+
+
+def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Trapezoid area under the ROC curve from (0, 0); NULL without positives or negatives."""
+    return roc_area(score_counts(df, label, score))
+
+
 def empty_auc(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], T.StructType([T.StructField(name, T.DoubleType()),
                                                    T.StructField("points", T.LongType())]))

@@ -81,8 +81,9 @@ def forest_pipeline(features: Sequence[str] = FEATURES, label: str = "is_attack"
     """The unfitted classifier: [mean imputation], feature vector, seeded random forest."""
     stages = [MeanImputer(inputCols=list(features))] if impute else []
     stages.append(VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"))
+    # More memory per tree-growing pass lets each pass split more nodes: fewer passes over the data.
     stages.append(RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, seed=seed,
-                                         maxDepth=max_depth, featureSubsetStrategy="sqrt"))
+                                         maxDepth=max_depth, featureSubsetStrategy="sqrt", maxMemoryInMB=1024))
     return Pipeline(stages=stages)
 
 
@@ -150,10 +151,20 @@ def train_holdout(features: DataFrame, feature_cols: Sequence[str] = FEATURES, *
     return model, preds, pipeline
 
 
+def spread(df: DataFrame, key: str = "flow_id") -> DataFrame:
+    """At least one partition per core, hashed by key, so tree growing uses the whole cluster.
+
+    Adaptive execution coalesces small tables into few partitions; forest
+    training makes many passes over its input, each as parallel as the input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def _flow_table(spark: SparkSession, data_dir: str, days: Sequence[str] | None = None) -> DataFrame:
     """All-label features, materialised so training passes reuse them."""
     ensure_checkpoint_dir(spark)
-    return flow_features_all_labels(read_flow_records(spark, data_dir), days).checkpoint()
+    return spread(flow_features_all_labels(read_flow_records(spark, data_dir), days)).checkpoint()
 
 
 def run_split_train_test(spark: SparkSession, data_dir: str, seed: int = config.SPLIT_SEED,
@@ -198,8 +209,8 @@ def run_train_attack_only_model(spark: SparkSession, data_dir: str, label: str =
                                 **forest) -> DataFrame:
     """Train on brute-force flows only, as the original feature file allowed: one class."""
     ensure_checkpoint_dir(spark)
-    feats = flow_features(read_flow_records(spark, data_dir), label).withColumn(
-        "target", F.lit(0.0)).checkpoint()
+    feats = spread(flow_features(read_flow_records(spark, data_dir), label).withColumn(
+        "target", F.lit(0.0))).checkpoint()
     split = split_train_test(feats)
     train, holdout = split.filter(~F.col("holdout")), split.filter(F.col("holdout"))
     classes = train.select("label").distinct().count()
@@ -239,12 +250,12 @@ def run_predict_flows(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def run_model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train, save, load back and score the holdout with both models."""
-    model, preds, pipeline = train_holdout(_flow_table(spark, data_dir))
+    table = _flow_table(spark, data_dir)
+    model, preds, pipeline = train_holdout(table)
     path = model_dir or run_dir(spark, "flow_model")
     save_model(model, path, pipeline)
     again = load_model(path)
-    split = split_train_test(with_label_value(_flow_table(spark, data_dir)))
-    holdout = split.filter(F.col("holdout")).checkpoint()
+    holdout = split_train_test(with_label_value(table)).filter(F.col("holdout"))
     before = scored(model, holdout).withColumnsRenamed({"prediction": "pred_before", "p_attack": "p_before"})
     after = scored(again, holdout).withColumnsRenamed({"prediction": "pred_after", "p_attack": "p_after"})
     return before.join(after, "flow_id").select("flow_id", "p_before", "p_after", "pred_before", "pred_after")
@@ -272,23 +283,24 @@ def cross_dataset_eval(train_flows: DataFrame, test_flows: DataFrame, clean: boo
     finite are dropped from both sets first.
     """
     from trafficlens.operators.filters import drop_all_nonfinite
-    from trafficlens.plans.evaluation import pr_auc, pr_curve, roc_auc, roc_curve
+    from trafficlens.plans.evaluation import pr_area, pr_points, roc_area, roc_points, score_counts
 
     train = with_label_value(flow_features_all_labels(train_flows))
     test = with_label_value(flow_features_all_labels(test_flows))
     if clean:
         train, test = drop_all_nonfinite(train, FEATURES), drop_all_nonfinite(test, FEATURES)
-    train, test = train.checkpoint(), test.checkpoint()
+    train, test = spread(train).checkpoint(), spread(test).checkpoint()
     pipeline = forest_pipeline(**forest)
     model = pipeline.fit(train)
     if model_dir:
         save_model(model, model_dir, pipeline)
-    preds = scored(model, test, ("flow_id", F.col("is_attack").cast("int").alias("is_attack"))).checkpoint()
+    preds = scored(model, test, ("flow_id", F.col("is_attack").cast("int").alias("is_attack")))
+    counts = score_counts(preds, "is_attack", "p_attack").checkpoint()
     if curves_dir:
-        pr_curve(preds, "is_attack", "p_attack").write.mode("overwrite").parquet(f"{curves_dir}/pr_curve")
-        roc_curve(preds, "is_attack", "p_attack").write.mode("overwrite").parquet(f"{curves_dir}/roc_curve")
-    pr = pr_auc(preds, "is_attack", "p_attack").select("pr_auc", F.lit(1).alias("_one"))
-    roc = roc_auc(preds, "is_attack", "p_attack").select("roc_auc", F.lit(1).alias("_one"))
+        pr_points(counts).write.mode("overwrite").parquet(f"{curves_dir}/pr_curve")
+        roc_points(counts).write.mode("overwrite").parquet(f"{curves_dir}/roc_curve")
+    pr = pr_area(counts).select("pr_auc", F.lit(1).alias("_one"))
+    roc = roc_area(counts).select("roc_auc", F.lit(1).alias("_one"))
     n_train, n_test = train.count(), test.count()
     return pr.join(roc, "_one").select(F.lit("clean" if clean else "raw").alias("variant"),
                                        F.lit(n_train).cast("long").alias("n_train"),
