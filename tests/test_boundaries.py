@@ -143,3 +143,24 @@ def test_undefined_false_positive_rate(spark):
     zero = [r.fpr for r in E.roc_curve(df, undefined_as_zero=True).filter(F.col("threshold").isNotNull()).collect()]
     assert raw == [None, None] and zero == [0.0, 0.0]
     assert E.roc_auc(df).first().roc_auc is None
+
+
+def test_epoch_timeline_fills_quiet_epochs_with_zero(spark):
+    from trafficlens.plans import alerts as A
+
+    # Ten connections to one server in the first epoch, nothing in the second,
+    # a lone connection in the third; packets repeat two sizes in the first epoch.
+    c = conns(spark, [{"uid": f"a{i}", "orig_p": 40000 + i} for i in range(10)] + [{"uid": "z", "end_ts": at(1300)}])
+    p = responses(spark, {700: 3, 900: 3})
+    alerts = A.all_detectors(c, p, count_threshold=3, size_threshold=3)
+    timeline = A.alert_epoch_timeline(alerts, A.traffic_span(c, p), list(D.DETECTORS))
+    rows = timeline.select("detector", F.unix_micros("window_start").alias("us"), "alerts", "hosts").collect()
+    assert len(rows) == 3 * len(D.DETECTORS)
+    t0 = int(at(0).timestamp()) * 1_000_000
+    by = {(r.detector, (r.us - t0) // 1_000_000): (r.alerts, r.hosts) for r in rows}
+    assert by[("conn_count_dest", 0)] == (1, 1)
+    assert by[("equal_sized_dest", 0)] == (2, 1)
+    assert by[("conn_count_dest", 600)] == (0, 0)
+    assert by[("conn_count_dest", 1200)] == (0, 0)
+    empty = A.alert_epoch_timeline(alerts.limit(0), A.traffic_span(c.limit(0), p.limit(0)), list(D.DETECTORS))
+    assert empty.count() == 0

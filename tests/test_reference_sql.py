@@ -34,6 +34,7 @@ CASES = {
     "impute_mean": (model.run_impute_mean, model.impute_sql(features.ALL_LABEL_FEATURES_SQL)),
     "encode_labels": (model.run_encode_labels, model.ENCODE_LABELS_SQL),
     "all_detector_alerts": (alerts.run_all_detector_alerts, alerts.ALL_DETECTORS_SQL),
+    "alert_epoch_timeline": (alerts.run_alert_epoch_timeline, alerts.ALERT_EPOCH_TIMELINE_SQL),
     "to_notices": (alerts.run_to_notices, alerts.TO_NOTICES_SQL),
     "multi_service_alerts": (alerts.run_multi_service_alerts, alerts.MULTI_SERVICE_SQL),
     "alert_host_rollup": (alerts.run_alert_host_rollup, alerts.ALERT_HOST_ROLLUP_SQL),
@@ -52,6 +53,7 @@ CASES = {
     "ingest_conn_log": (ingest.run_ingest_conn_log, ingest.INGEST_CONN_LOG_SQL),
     "ingest_packet_log": (ingest.run_ingest_packet_log, ingest.INGEST_PACKET_LOG_SQL),
     "stream_packet_count_alerts": (streams.run_stream_packet_count_alerts, streams.STREAM_PACKET_COUNT_SQL),
+    "stream_all_detector_alerts": (streams.run_stream_all_detector_alerts, streams.STREAM_ALL_DETECTORS_SQL),
     "filter_label": (flow_filters.run_filter_label, flow_filters.FILTER_LABEL_SQL),
     "filter_short_flows": (flow_filters.run_filter_short_flows, flow_filters.FILTER_SHORT_FLOWS_SQL),
     "drop_any_nonfinite": (flow_filters.run_drop_any_nonfinite, flow_filters.DROP_ANY_NONFINITE_SQL),

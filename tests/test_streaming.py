@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.builders import at, conns
+from trafficlens.plans import alerts as A
 from trafficlens.plans import detectors as D
 from trafficlens.streaming import detectors as S
 from trafficlens.streaming import ingest as SI
@@ -75,6 +76,14 @@ def test_stream_equals_batch_with_lower_thresholds(spark, sf01):
     assert sim.exceptAll(want).count() == 0 and want.exceptAll(sim).count() == 0
 
 
+def test_one_stream_per_log_equals_all_batch_detectors(spark, sf01):
+    got = S.run_stream_all_detector_alerts(spark, sf01, size_threshold=4)
+    want = A.all_detectors(D.read_conn_log(spark, sf01), D.read_packet_log(spark, sf01), size_threshold=4)
+    fired = {r.detector for r in got.select("detector").distinct().collect()}
+    assert {"equal_sized_dest", "similar_sized_dest", "conn_count_dest", "packet_count_orig"} <= fired
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_ingest_restarts_to_the_same_table(spark, sf01):
     base = tempfile.mkdtemp(prefix="stream-ingest-")
     src = os.path.join(base, "src")

@@ -27,6 +27,7 @@ from trafficlens.functions.sizing import broadcast_if_small
 from trafficlens.operators.epochs import oriented
 from trafficlens.operators.filters import is_short, service_traffic, unique_connections
 from trafficlens.operators.sizes import best_band, size_bands, top_sizes
+from trafficlens.plans.detectors import DETECTORS
 from trafficlens.plans.notices import to_notices, write_notice_log
 from trafficlens.session import run_dir
 from trafficlens.sources.tables import read_conn_log, read_packet_log, read_watched_services
@@ -74,7 +75,8 @@ def packet_stats(packets: DataFrame, *, epoch: str = config.EPOCH, offset: str =
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _pad(df: DataFrame) -> DataFrame:
+def pad_alert_columns(df: DataFrame) -> DataFrame:
+    """Alerts in the shared column order, size columns NULL where a detector has none."""
     for c in ("size", "n_sizes", "epsilon"):
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("long"))
@@ -103,8 +105,8 @@ def all_detectors(conns: DataFrame, packets: DataFrame, *, port: int = config.SE
     similar = (best_band(size_bands(hist, deviation, ORIENTED), size_threshold, ORIENTED)
                .select(_detector_name("similar_sized").alias("detector"), "window_start", "window_end", "host",
                        "n", "size", "n_sizes"))
-    return (_pad(conn_alerts).unionByName(_pad(pkt_alerts)).unionByName(_pad(equal))
-            .unionByName(_pad(similar)))
+    return (pad_alert_columns(conn_alerts).unionByName(pad_alert_columns(pkt_alerts)).unionByName(pad_alert_columns(equal))
+            .unionByName(pad_alert_columns(similar)))
 
 
 def run_all_detector_alerts(spark: SparkSession, data_dir: str, notice_dir: str | None = None) -> DataFrame:
@@ -187,6 +189,43 @@ def run_alert_host_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_host_rollup(all_detectors(read_conn_log(spark, data_dir), read_packet_log(spark, data_dir)))
 
 
+def traffic_span(conns: DataFrame, packets: DataFrame) -> DataFrame:
+    """One row: ``first`` and ``last`` event time of the traffic (connection end, packet time)."""
+    times = conns.select(F.col("end_ts").alias("ts")).unionByName(packets.select("ts"))
+    return times.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
+
+def alert_epoch_timeline(alerts: DataFrame, span: DataFrame, detectors: Sequence[str], *,
+                         epoch: str = config.EPOCH, offset: str = config.EPOCH_OFFSET) -> DataFrame:
+    """Per detector and epoch of the span: ``alerts`` (alert rows) and ``hosts``, zero where none fired.
+
+    The grid is generated, not joined: the one-row span expands by a
+    sequence of epoch starts and the detector list, so its size is the
+    number of epochs times the detectors, whatever the traffic volume.
+    """
+    from trafficlens.functions import interval_micros
+
+    length = interval_micros(epoch)
+    first, _ = epoch_bounds("first", epoch, offset)
+    last, _ = epoch_bounds("last", epoch, offset)
+    grid = (span.filter(F.col("first").isNotNull())
+            .select(F.explode(F.array(*[F.lit(d) for d in detectors])).alias("detector"),
+                    F.explode(F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(length))).alias("_us"))
+            .select("detector", F.timestamp_micros("_us").alias("window_start")))
+    counts = alerts.groupBy("detector", "window_start").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("host").alias("hosts"))
+    return (grid.join(counts, ["detector", "window_start"], "left")
+            .select("detector", "window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
+                    F.coalesce("alerts", F.lit(0)).alias("alerts"), F.coalesce("hosts", F.lit(0)).alias("hosts")))
+
+
+def run_alert_epoch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and alerting hosts of each of the ten detectors in every epoch the traffic covers."""
+    conns, packets = read_conn_log(spark, data_dir), read_packet_log(spark, data_dir)
+    return alert_epoch_timeline(all_detectors(conns, packets), traffic_span(conns, packets), list(DETECTORS))
+
+
 def short_conn_share(conns: DataFrame, key: str = "resp_h", *, port: int = config.SERVICE_PORT,
                      proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH) -> DataFrame:
     """Per host and epoch: service connections, short ones, unknown durations and the short share."""
@@ -378,6 +417,19 @@ SELECT a.host, count(*) AS alerts, count(DISTINCT window_start) AS epochs,
 FROM a JOIN r ON a.host = r.host GROUP BY a.host
 """
 
+ALERT_EPOCH_TIMELINE_SQL = f"""
+WITH a AS ({ALL_DETECTORS_SQL}),
+t AS (SELECT epoch_us(end_ts) AS us FROM conn_log UNION ALL SELECT epoch_us(ts) FROM packet_log),
+s AS (SELECT min(us) - min(us) % 600000000 AS lo, max(us) - max(us) % 600000000 AS hi FROM t),
+e AS (SELECT unnest(range(lo, hi + 1, 600000000)) AS us FROM s WHERE lo IS NOT NULL),
+d AS (SELECT detector FROM (VALUES {", ".join(f"('{d}')" for d in DETECTORS)}) v(detector)),
+g AS (SELECT detector, make_timestamp(us) AS window_start FROM d, e)
+SELECT g.detector, g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end,
+       count(a.host) AS alerts, count(DISTINCT a.host) AS hosts
+FROM g LEFT JOIN a ON a.detector = g.detector AND a.window_start = g.window_start
+GROUP BY g.detector, g.window_start
+"""
+
 SHORT_CONN_SHARE_SQL = """
 WITH c AS (SELECT DISTINCT uid, end_ts, resp_h AS host, duration_us FROM conn_log
            WHERE resp_p = 443 AND proto = 'tcp'),

@@ -18,6 +18,10 @@ that are dropped. State is reset between epochs, as the monitor does.
   earlier output rather than duplicating it. Progress and state live in the
   checkpoint folder, so a stopped query resumes where it stopped.
 
+:func:`run_stream_all_detector_alerts` runs all ten detectors from one
+stream per log: connections and short connections share one state, and
+packet counts and both size signals share one size-keyed histogram.
+
 For the size detectors the streaming state is the size histogram (exact
 counts per epoch, host and size); ranking and banding run in
 ``foreachBatch`` on the histograms of the epochs that just closed, since
@@ -38,6 +42,7 @@ from trafficlens import config
 from trafficlens.operators.epochs import oriented
 from trafficlens.operators.filters import is_short, service_traffic
 from trafficlens.operators.sizes import best_band, size_bands, top_sizes
+from trafficlens.plans.alerts import ALERT_COLUMNS, ALL_DETECTORS_SQL, pad_alert_columns
 from trafficlens.plans.notices import to_notices, write_notice_log
 from trafficlens.session import run_dir
 from trafficlens.sources.tables import CONN_LOG, PACKET_LOG, stream_glob, table_path
@@ -226,6 +231,113 @@ def run_stream_similar_sized_alerts(spark: SparkSession, data_dir: str, lateness
                    ["orientation", "window_start", "window_end", "host", "size", "n", "n_sizes"], lateness)
 
 
+def connection_epochs(rows: DataFrame, *, lateness: str = LATENESS, port: int = config.SERVICE_PORT,
+                      proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
+                      max_us: int = config.SHORT_CONN_MAX_US) -> DataFrame:
+    """Streaming ``conns`` and ``short`` per orientation, host and closed epoch, in one state."""
+    kept = rows.withWatermark("end_ts", lateness).filter(_kept("end_ts", service_traffic(port, proto)))
+    kept = kept.dropDuplicates(["uid", "end_ts"])
+    exploded = kept.select("end_ts", "duration_us", F.explode(oriented(kept)).alias("o")).filter(
+        F.col("o.host").isNotNull())
+    agg = exploded.groupBy(F.window("end_ts", epoch).alias("w"), F.col("o.orientation").alias("orientation"),
+                           F.col("o.host").alias("host")).agg(
+        F.count(F.lit(1)).alias("conns"), F.count_if(is_short(max_us)).alias("short"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orientation",
+                      "host", "conns", "short")
+
+
+def packet_epochs(rows: DataFrame, *, lateness: str = LATENESS, port: int = config.SERVICE_PORT,
+                  proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
+                  full_len: int = config.FULL_PACKET_LEN) -> DataFrame:
+    """Streaming packets per orientation, host, closed epoch and size key, in one state.
+
+    ``size`` is the payload length of an informative response and NULL for
+    every other packet, so the packet count of a host-epoch is the sum over
+    its size keys and the size histogram is its non-NULL part.
+    """
+    kept = rows.withWatermark("ts", lateness).filter(_kept("ts", service_traffic(port, proto)))
+    informative = F.coalesce(~F.col("is_orig") & ~F.col("payload_len").isin(0, full_len), F.lit(False))
+    exploded = kept.select("ts", F.when(informative, F.col("payload_len")).alias("size"),
+                           F.explode(oriented(kept)).alias("o")).filter(F.col("o.host").isNotNull())
+    agg = exploded.groupBy(F.window("ts", epoch).alias("w"), F.col("o.orientation").alias("orientation"),
+                           F.col("o.host").alias("host"), "size").agg(F.count(F.lit(1)).alias("n"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orientation",
+                      "host", "size", "n")
+
+
+def _write_alerts(alerts: DataFrame, out_dir: str, log: str, batch_id: int) -> None:
+    alerts = alerts.persist()
+    alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/log={log}/batch={batch_id}")
+    write_notice_log(to_notices(alerts), f"{out_dir}/notices/log={log}/batch={batch_id}", mode="overwrite")
+    alerts.unpersist()
+
+
+def connection_sink(out_dir: str, threshold: int = config.COUNT_THRESHOLD):
+    """Connection-count and short-connection alerts of the epochs that just closed."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.select("window_start", "window_end", "host", F.explode(F.array(
+            F.struct(_detector("conn_count").alias("detector"), F.col("conns").alias("n")),
+            F.struct(_detector("short_conn").alias("detector"), F.col("short").alias("n")))).alias("a"))
+        alerts = pairs.select("a.detector", "window_start", "window_end", "host", "a.n").filter(
+            F.col("n") >= F.lit(threshold))
+        _write_alerts(pad_alert_columns(alerts), out_dir, "conn", batch_id)
+    return sink
+
+
+def packet_sink(out_dir: str, count_threshold: int = config.COUNT_THRESHOLD,
+                size_threshold: int = config.SIZE_THRESHOLD, k: int = config.TOP_SIZES,
+                deviation: int = config.SIZE_DEVIATION):
+    """Packet-count, equal-size and similar-size alerts of the epochs that just closed.
+
+    All size keys of one epoch close in the same micro-batch, so the
+    per-epoch sums, rankings and bands see whole epochs.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        counts = (batch.groupBy(*GROUP).agg(F.sum("n").alias("n")).filter(F.col("n") >= F.lit(count_threshold))
+                  .select(_detector("packet_count").alias("detector"), "window_start", "window_end", "host", "n"))
+        hist = batch.filter(F.col("size").isNotNull())
+        equal = (top_sizes(hist, k, min_count=size_threshold, group=GROUP)
+                 .select(_detector("equal_sized").alias("detector"), "window_start", "window_end", "host", "n",
+                         "size", "epsilon"))
+        similar = (best_band(size_bands(hist, deviation, GROUP), size_threshold, GROUP)
+                   .select(_detector("similar_sized").alias("detector"), "window_start", "window_end", "host",
+                           "n", "size", "n_sizes"))
+        _write_alerts(pad_alert_columns(counts).unionByName(pad_alert_columns(equal)).unionByName(pad_alert_columns(similar)), out_dir,
+                      "packet", batch_id)
+        batch.unpersist()
+    return sink
+
+
+def run_stream_all_detector_alerts(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
+                                   count_threshold: int = config.COUNT_THRESHOLD,
+                                   size_threshold: int = config.SIZE_THRESHOLD) -> DataFrame:
+    """All ten detectors from one stream per log, into one alert table.
+
+    The conn_log stream keeps one state (connections and short ones per
+    host-epoch) for four detectors; the packet_log stream keeps one size-keyed
+    histogram for the other six. Both queries run side by side against one
+    clock, each with its own checkpoint.
+    """
+    base = run_dir(spark, "stream_all_detector_alerts")
+    clock = f"{base}/clock"
+    init_clock(spark, clock)
+    conn_src = stream_glob(table_path(data_dir, "conn_log"))
+    pkt_src = stream_glob(table_path(data_dir, "packet_log"))
+    for closing in (False, True):
+        if closing:
+            close_input(spark, clock)
+        running = [
+            start(connection_epochs(conn_stream(spark, conn_src, clock), lateness=lateness),
+                  connection_sink(base, count_threshold), f"{base}/checkpoint/conn"),
+            start(packet_epochs(packet_stream(spark, pkt_src, clock), lateness=lateness),
+                  packet_sink(base, count_threshold, size_threshold), f"{base}/checkpoint/packet"),
+        ]
+        for q in running:
+            q.awaitTermination()
+    return spark.read.parquet(f"{base}/alerts").select(*ALERT_COLUMNS)
+
+
 def _stream_sql(family: str) -> str:
     from trafficlens.plans.detectors import detector_sql
 
@@ -241,3 +353,5 @@ STREAM_SHORT_CONN_SQL = _stream_sql("short_conn")
 STREAM_PACKET_COUNT_SQL = _stream_sql("packet_count")
 STREAM_EQUAL_SIZED_SQL = _stream_sql("equal_sized")
 STREAM_SIMILAR_SIZED_SQL = _stream_sql("similar_sized")
+
+STREAM_ALL_DETECTORS_SQL = ALL_DETECTORS_SQL
