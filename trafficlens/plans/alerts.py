@@ -29,7 +29,7 @@ from trafficlens.operators.filters import is_short, service_traffic, unique_conn
 from trafficlens.operators.sizes import best_band, size_bands, top_sizes
 from trafficlens.plans.detectors import DETECTORS
 from trafficlens.plans.notices import to_notices, write_notice_log
-from trafficlens.session import run_dir
+from trafficlens.session import ensure_checkpoint_dir, run_dir
 from trafficlens.sources.tables import read_conn_log, read_packet_log, read_watched_services
 
 ORIENTED = ["window_start", "window_end", "orientation", "host"]
@@ -75,6 +75,19 @@ def packet_stats(packets: DataFrame, *, epoch: str = config.EPOCH, offset: str =
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def shared_packet_stats(packets: DataFrame, **kwargs) -> DataFrame:
+    """:func:`packet_stats`, checkpointed, for plans that derive several detectors from it.
+
+    Without it every consumer would rescan the packet log (the largest
+    table): the optimizer pushes each consumer's own filter below the
+    aggregate, so the shuffles differ and cannot be reused. The checkpoint
+    holds one row per orientation, host, epoch and size key, far fewer than
+    the packets, in the session's reliable checkpoint folder.
+    """
+    ensure_checkpoint_dir(packets.sparkSession)
+    return packet_stats(packets, **kwargs).checkpoint()
+
+
 def pad_alert_columns(df: DataFrame) -> DataFrame:
     """Alerts in the shared column order, size columns NULL where a detector has none."""
     for c in ("size", "n_sizes", "epsilon"):
@@ -94,7 +107,7 @@ def all_detectors(conns: DataFrame, packets: DataFrame, *, port: int = config.SE
         F.struct(_detector_name("short_conn").alias("detector"), F.col("short").alias("n")))).alias("a"))
     conn_alerts = conn_alerts.select("a.detector", "window_start", "window_end", "host", "a.n").filter(
         F.col("n") >= F.lit(count_threshold))
-    ps = packet_stats(packets.filter(service_traffic(port, proto)), epoch=epoch)
+    ps = shared_packet_stats(packets.filter(service_traffic(port, proto)), epoch=epoch)
     pkt_alerts = (ps.groupBy(*ORIENTED).agg(F.sum("n").alias("n"))
                   .filter(F.col("n") >= F.lit(count_threshold))
                   .select(_detector_name("packet_count").alias("detector"), "window_start", "window_end", "host", "n"))
@@ -261,7 +274,7 @@ def threshold_sweep(conns: DataFrame, packets: DataFrame, count_thresholds: Sequ
         F.struct(_detector_name("conn_count").alias("detector"), F.col("conns").alias("n")),
         F.struct(_detector_name("short_conn").alias("detector"), F.col("short").alias("n")))).alias("a"))
     cand_conn = cand_conn.select("a.detector", "window_start", "host", "a.n")
-    ps = packet_stats(packets.filter(service_traffic(port, proto)))
+    ps = shared_packet_stats(packets.filter(service_traffic(port, proto)))
     cand_pkt = ps.groupBy(*ORIENTED).agg(F.sum("n").alias("n")).select(
         _detector_name("packet_count").alias("detector"), "window_start", "host", "n")
     hist = ps.filter(F.col("size").isNotNull())
