@@ -14,7 +14,9 @@ and last frame, sessions started inside) is stitched in chunk order per
 pair to find the previous chunk's last frame and each chunk's session
 offset; the summary is joined back. A session's first frame is a
 partial-aggregate ``min_by`` per session, so a hot session does not
-concentrate in one task either.
+concentrate in one task either. The frames are checkpointed after each
+window step, since each step's result is read twice (aggregate and join):
+the capture is scanned once and lineage stays short.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions import interval_micros
+from trafficlens.session import ensure_checkpoint_dir
 
 FIN, SYN, RST, PSH, ACK = 1, 2, 4, 8, 16
 PAIR = ["lo_ip", "lo_port", "hi_ip", "hi_port"]
@@ -41,6 +44,7 @@ def tcp_frames(frames: DataFrame) -> DataFrame:
 
 def orient_packets(frames: DataFrame, idle: str = "5 minutes", chunk: str = "10 minutes") -> DataFrame:
     """One row per kept TCP frame with its session, originator, responder and direction."""
+    ensure_checkpoint_dir(frames.sparkSession)
     idle_us, chunk_us = interval_micros(idle), interval_micros(chunk)
     a = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
     b = F.struct(F.col("dst_ip").alias("ip"), F.col("dst_port").alias("port"))
@@ -60,7 +64,8 @@ def orient_packets(frames: DataFrame, idle: str = "5 minutes", chunk: str = "10
     f = f.withColumn("_prev_us", F.lag("us").over(w)).withColumn("_prev_bare", F.lag("bare").over(w))
     inner = F.col("_prev_us").isNotNull() & starts(F.col("_prev_us"), F.col("_prev_bare"), F.col("us"),
                                                    F.col("bare"))
-    f = f.withColumn("_inner_new", inner)
+    # Both the chunk summary and its join read the windowed frames; materialise them once.
+    f = f.withColumn("_inner_new", inner).checkpoint()
     key = F.struct(*order)
     chunks = f.groupBy(*PAIR, "chunk").agg(
         F.min_by(F.struct("us", "bare"), key).alias("first"),
@@ -77,7 +82,7 @@ def orient_packets(frames: DataFrame, idle: str = "5 minutes", chunk: str = "10
     new = F.when(F.col("_prev_us").isNull(), F.col("first_new")).otherwise(F.col("_inner_new").cast("int"))
     f = f.withColumn("_new", new)
     f = f.withColumn("session_no", F.col("offset") + F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
+        w.rowsBetween(Window.unboundedPreceding, 0))).checkpoint()
     first = f.groupBy(*PAIR, "session_no").agg(
         F.min_by(F.struct("src_ip", "src_port", "dst_ip", "dst_port", "tcp_flags"), key).alias("h"))
     synack = _flag("h.tcp_flags", SYN) & _flag("h.tcp_flags", ACK)

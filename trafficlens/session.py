@@ -46,9 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    # The setting is fixed once the session runs; only the context's folder can still be set.
     local = tempfile.mkdtemp(prefix="trafficlens-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
