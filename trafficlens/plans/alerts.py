@@ -184,6 +184,9 @@ def alert_host_rollup(alerts: DataFrame, epoch: str = config.EPOCH) -> DataFrame
     from trafficlens.functions import interval_micros
 
     length = interval_micros(epoch)
+    # Read twice below (totals and runs); computed once.
+    ensure_checkpoint_dir(alerts.sparkSession)
+    alerts = alerts.select("host", "detector", "window_start").checkpoint()
     per_host = alerts.groupBy("host").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("window_start").alias("epochs"),
         F.sort_array(F.collect_set("detector")).alias("detectors"),
@@ -318,7 +321,9 @@ PAIRS = [
 
 def detector_consistency(alerts: DataFrame) -> DataFrame:
     """For each law pair: distinct epoch-host pairs of the narrower detector and those missing from the wider."""
-    keyed = alerts.select("detector", "window_start", "host").distinct()
+    # Read three times below; the alert keys are few next to the traffic they came from.
+    ensure_checkpoint_dir(alerts.sparkSession)
+    keyed = alerts.select("detector", "window_start", "host").distinct().checkpoint()
     pairs = keyed.sparkSession.createDataFrame(PAIRS, "pair string, narrow string, wide string")
     pairs = F.broadcast(pairs)
     narrow = keyed.join(pairs, keyed["detector"] == pairs["narrow"]).select("pair", "wide", "window_start", "host")
