@@ -150,17 +150,21 @@ def test_epoch_timeline_fills_quiet_epochs_with_zero(spark):
 
     # Ten connections to one server in the first epoch, nothing in the second,
     # a lone connection in the third; packets repeat two sizes in the first epoch.
+    # The second epoch has no traffic at all, so it has no grid rows.
     c = conns(spark, [{"uid": f"a{i}", "orig_p": 40000 + i} for i in range(10)] + [{"uid": "z", "end_ts": at(1300)}])
     p = responses(spark, {700: 3, 900: 3})
     alerts = A.all_detectors(c, p, count_threshold=3, size_threshold=3)
-    timeline = A.alert_epoch_timeline(alerts, A.traffic_span(c, p), list(D.DETECTORS))
+    timeline = A.alert_epoch_timeline(alerts, A.traffic_epochs(c, p), list(D.DETECTORS))
     rows = timeline.select("detector", F.unix_micros("window_start").alias("us"), "alerts", "hosts").collect()
-    assert len(rows) == 3 * len(D.DETECTORS)
+    assert len(rows) == 2 * len(D.DETECTORS)
     t0 = int(at(0).timestamp()) * 1_000_000
     by = {(r.detector, (r.us - t0) // 1_000_000): (r.alerts, r.hosts) for r in rows}
     assert by[("conn_count_dest", 0)] == (1, 1)
     assert by[("equal_sized_dest", 0)] == (2, 1)
-    assert by[("conn_count_dest", 600)] == (0, 0)
+    assert ("conn_count_dest", 600) not in by
     assert by[("conn_count_dest", 1200)] == (0, 0)
-    empty = A.alert_epoch_timeline(alerts.limit(0), A.traffic_span(c.limit(0), p.limit(0)), list(D.DETECTORS))
+    # A stray far-future stamp adds one epoch, not the years in between.
+    stray = c.unionByName(conns(spark, [{"uid": "far", "end_ts": at(10 * 365 * 86400)}]))
+    assert A.traffic_epochs(stray, p).count() == 3
+    empty = A.alert_epoch_timeline(alerts.limit(0), A.traffic_epochs(c.limit(0), p.limit(0)), list(D.DETECTORS))
     assert empty.count() == 0

@@ -205,29 +205,31 @@ def run_alert_host_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_host_rollup(all_detectors(read_conn_log(spark, data_dir), read_packet_log(spark, data_dir)))
 
 
-def traffic_span(conns: DataFrame, packets: DataFrame) -> DataFrame:
-    """One row: ``first`` and ``last`` event time of the traffic (connection end, packet time)."""
+def traffic_epochs(conns: DataFrame, packets: DataFrame, epoch: str = config.EPOCH,
+                   offset: str = config.EPOCH_OFFSET) -> DataFrame:
+    """Distinct ``window_start`` of every epoch with traffic (connection end or packet time).
+
+    A partial (map-side) distinct: each map task ships one row per epoch it
+    saw, so the result is bounded by the number of epochs, not the rows.
+    """
     times = conns.select(F.col("end_ts").alias("ts")).unionByName(packets.select("ts"))
-    return times.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    start, _ = epoch_bounds("ts", epoch, offset)
+    return times.filter(F.col("ts").isNotNull()).select(start.alias("window_start")).distinct()
 
 
-def alert_epoch_timeline(alerts: DataFrame, span: DataFrame, detectors: Sequence[str], *,
-                         epoch: str = config.EPOCH, offset: str = config.EPOCH_OFFSET) -> DataFrame:
-    """Per detector and epoch of the span: ``alerts`` (alert rows) and ``hosts``, zero where none fired.
+def alert_epoch_timeline(alerts: DataFrame, epochs: DataFrame, detectors: Sequence[str], *,
+                         epoch: str = config.EPOCH) -> DataFrame:
+    """Per detector and traffic epoch: ``alerts`` (alert rows) and ``hosts``, zero where none fired.
 
-    The grid is generated, not joined: the one-row span expands by a
-    sequence of epoch starts and the detector list, so its size is the
-    number of epochs times the detectors, whatever the traffic volume.
+    The grid is the traffic epochs times the detector list, generated by
+    exploding the list on each epoch row (no cross join). Epochs come from
+    the data rather than a min-to-max range, so one stray time stamp cannot
+    inflate the grid, and every grid row stands for observed traffic.
     """
     from trafficlens.functions import interval_micros
 
     length = interval_micros(epoch)
-    first, _ = epoch_bounds("first", epoch, offset)
-    last, _ = epoch_bounds("last", epoch, offset)
-    grid = (span.filter(F.col("first").isNotNull())
-            .select(F.explode(F.array(*[F.lit(d) for d in detectors])).alias("detector"),
-                    F.explode(F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(length))).alias("_us"))
-            .select("detector", F.timestamp_micros("_us").alias("window_start")))
+    grid = epochs.select(F.explode(F.array(*[F.lit(d) for d in detectors])).alias("detector"), "window_start")
     counts = alerts.groupBy("detector", "window_start").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("host").alias("hosts"))
     return (grid.join(counts, ["detector", "window_start"], "left")
@@ -237,9 +239,9 @@ def alert_epoch_timeline(alerts: DataFrame, span: DataFrame, detectors: Sequence
 
 
 def run_alert_epoch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts and alerting hosts of each of the ten detectors in every epoch the traffic covers."""
+    """Alerts and alerting hosts of each of the ten detectors in every epoch with traffic."""
     conns, packets = read_conn_log(spark, data_dir), read_packet_log(spark, data_dir)
-    return alert_epoch_timeline(all_detectors(conns, packets), traffic_span(conns, packets), list(DETECTORS))
+    return alert_epoch_timeline(all_detectors(conns, packets), traffic_epochs(conns, packets), list(DETECTORS))
 
 
 def short_conn_share(conns: DataFrame, key: str = "resp_h", *, port: int = config.SERVICE_PORT,
@@ -438,8 +440,7 @@ FROM a JOIN r ON a.host = r.host GROUP BY a.host
 ALERT_EPOCH_TIMELINE_SQL = f"""
 WITH a AS ({ALL_DETECTORS_SQL}),
 t AS (SELECT epoch_us(end_ts) AS us FROM conn_log UNION ALL SELECT epoch_us(ts) FROM packet_log),
-s AS (SELECT min(us) - min(us) % 600000000 AS lo, max(us) - max(us) % 600000000 AS hi FROM t),
-e AS (SELECT unnest(range(lo, hi + 1, 600000000)) AS us FROM s WHERE lo IS NOT NULL),
+e AS (SELECT DISTINCT us - us % 600000000 AS us FROM t WHERE us IS NOT NULL),
 d AS (SELECT detector FROM (VALUES {", ".join(f"('{d}')" for d in DETECTORS)}) v(detector)),
 g AS (SELECT detector, make_timestamp(us) AS window_start FROM d, e)
 SELECT g.detector, g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end,
