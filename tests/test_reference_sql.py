@@ -61,7 +61,8 @@ CASES = {
 }
 
 ODD = ["all_detector_alerts", "multi_service_alerts", "flow_features_all_labels", "load_monitor_logs",
-       "epoch_counts", "short_conn_share", "pr_curve", "roc_auc", "export_packet_summary", "ingest_conn_log"]
+       "epoch_counts", "short_conn_share", "pr_curve", "roc_auc", "export_packet_summary", "ingest_conn_log",
+       "alert_epoch_timeline", "stream_all_detector_alerts", "orient_packets", "alert_host_rollup"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
