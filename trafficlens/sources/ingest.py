@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions import utc_day
 from trafficlens.session import ensure_checkpoint_dir, run_dir
@@ -73,20 +74,23 @@ def load_packet_log(packets: DataFrame, table: str) -> None:
 
 CONN_TABLE_COLUMNS = [f.name for f in CONN_LOG.fields] + ["day"]
 PACKET_TABLE_COLUMNS = [f.name for f in PACKET_LOG.fields] + ["day"]
+# Table schemas, given when reading back so that an empty input reads as an empty table.
+CONN_TABLE = T.StructType(CONN_LOG.fields + [T.StructField("day", T.DateType())])
+PACKET_TABLE = T.StructType(PACKET_LOG.fields + [T.StructField("day", T.DateType())])
 
 
 def run_ingest_conn_log(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge conn_log into a connections table keyed by uid, partitioned by day."""
     target = table or run_dir(spark, "connections")
     merge_conn_log(read_table(spark, data_dir, "conn_log"), target)
-    return spark.read.parquet(target).select(*CONN_TABLE_COLUMNS)
+    return spark.read.schema(CONN_TABLE).parquet(target).select(*CONN_TABLE_COLUMNS)
 
 
 def run_ingest_packet_log(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load packet_log into a packets table partitioned by day."""
     target = table or run_dir(spark, "packets")
     load_packet_log(read_table(spark, data_dir, "packet_log"), target)
-    return spark.read.parquet(target).select(*PACKET_TABLE_COLUMNS)
+    return spark.read.schema(PACKET_TABLE).parquet(target).select(*PACKET_TABLE_COLUMNS)
 
 
 INGEST_CONN_LOG_SQL = """
