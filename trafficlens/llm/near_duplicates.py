@@ -173,6 +173,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             placed = placed.withColumn("component", F.coalesce("component", "unit"))
             mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
             open_bands = store(placed.join(mixed, "band", "left_semi"), "near_duplicate_bands")
+            if open_bands.isEmpty():
+                break
 
     placed = groups.join(components.withColumnRenamed("node", "unit"), "unit", "left").select(
         *sets, F.coalesce("component", "unit").alias("component"))
