@@ -119,9 +119,10 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text",
     seen = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     names = F.array(*map(F.lit, _names(rules)))
-    unseen = (versions.select(blob_of(text).alias("blob"), text.alias("text")).join(seen, "blob", "left")
-              .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
-              .where(F.size(F.array_except(names, "seen")) > 0).dropDuplicates(["blob"]))
+    # Copies of a blob are dropped before rows move, so a text with very many copies is no burden to one task.
+    blobs = versions.select(blob_of(text).alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+    unseen = (blobs.join(seen, "blob", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
+              .where(F.size(F.array_except(names, "seen")) > 0))
     scan_blobs(unseen, rules).write.mode("append").parquet(ledger)
 
     current = _names(rules)

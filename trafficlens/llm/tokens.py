@@ -23,7 +23,6 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +31,10 @@ from trafficlens.llm.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END = "\n"  # stands for the end of a word; no token holds it, as line feeds are written in another way
-LATIN_END = "\u0250"
+# Members of the classes of letters and of numbers among Latin characters.
+LATIN_CLASSES = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-\u024f", r"\p{N}": "0-9²³¹¼½¾"}
+# Characters beyond Latin letters, and separators that only some libraries take for blanks.
+NOT_LATIN = re.compile("[\x1c-\x1f\u0250-\U0010ffff]")
 # Bytes that are no printable Latin-1 letter are written as the letters from U+0100 on, in order.
 HIGH_BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 REMEMBERED = 300_000  # words, and pieces of text, whose ids a worker remembers; for speed only
@@ -50,7 +52,11 @@ class PairEncoder:
         splits = [r["pattern"]["Regex"] for r in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
                   if r["type"] == "Split" and r["invert"] and r["behavior"] == "Removed"]
         steps = [r["type"] for r in (spec["normalizer"] or {}).get("normalizers", [])]
-        self._pattern = regex.compile(splits[0]) if len(splits) == 1 and steps == ["NFC", "Replace", "Lowercase"] else None
+        self._pattern = None
+        if len(splits) == 1 and steps == ["NFC", "Replace", "Lowercase"]:
+            for name, members in LATIN_CLASSES.items():
+                splits[0] = splits[0].replace(name, members)
+            self._pattern = re.compile(splits[0])
         self.names = {i: name for name, i in model["vocab"].items()}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names |= {i: name for name, i in self._special.items()}
@@ -113,24 +119,22 @@ class PairEncoder:
             at -= len(token)
         return b"".join(reversed(ids))
 
-    def _words(self, text: str) -> list[str]:
-        """The words of a text in the vocabulary's alphabet, where each byte is one printable letter.
+    def _encode_latin(self, piece: str) -> bytes:
+        """Ids of a run of Latin characters without blanks."""
+        return b"".join([self._remembered(self._known_words, word, self._encode_plain)
+                         for word in self._pattern.findall(piece.lower())])
 
-        The vocabulary's own rules find them. For printable Latin text, which
-        is in normal form already, the same pattern is applied directly.
-        """
-        if self._pattern and text.isprintable() and max(text) < LATIN_END:
-            words = self._pattern.findall(text.lower())
-            return [w if w.isascii() else w.encode().decode("latin-1").translate(HIGH_BYTES) for w in words]
-        normal = self._rules.normalizer.normalize_str(text)
-        return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(normal)]
+    def _encode_plain(self, word: str) -> bytes:
+        """Ids of a word in plain letters; each of its bytes becomes a letter of the vocabulary's alphabet."""
+        return self.encode_word(word if word.isascii() else word.encode().decode("latin-1").translate(HIGH_BYTES))
 
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of a run of characters without blanks: special tokens as they stand, the rest by words."""
         found, at = [], 0
         for mark in [*self._marks.finditer(piece), None]:
             if plain := piece[at:mark.start() if mark else len(piece)]:
-                found += [self._remembered(self._known_words, word, self.encode_word) for word in self._words(plain)]
+                normal = self._rules.normalizer.normalize_str(plain)
+                found += [self.encode_word(word) for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(normal)]
             if mark:
                 found.append(self._special[mark.group()].to_bytes(4, "little"))
                 at = mark.end()
@@ -150,14 +154,19 @@ class PairEncoder:
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian 32-bit numbers.
 
-        No word reaches over an ASCII blank, so each run between blanks is
-        encoded once and remembered.
+        No word reaches over a blank, so each run between blanks is encoded
+        once and remembered. Latin text is in normal form but for its
+        capitals, so the vocabulary's word pattern applies to it directly;
+        other texts go through the vocabulary's own rules.
         """
-        for blank in "\t\n\v\f\r":
-            text = text.replace(blank, " ")
-        known = self._known_pieces
-        return b"".join([known.get(piece) or self._remembered(known, piece, self._encode_piece)
-                         for piece in text.split(" ") if piece])
+        known, encode = self._known_pieces, self._encode_piece
+        if self._pattern and not NOT_LATIN.search(text) and not self._marks.search(text):
+            pieces, encode = text.split(), self._encode_latin
+        else:
+            for blank in "\t\n\v\f\r":
+                text = text.replace(blank, " ")
+            pieces = text.split(" ")
+        return b"".join([known.get(piece) or self._remembered(known, piece, encode) for piece in pieces if piece])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' own text with a space between any two, as this vocabulary's file asks for."""
