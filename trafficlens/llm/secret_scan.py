@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.tables import let, read_table
 from trafficlens.session import run_dir
+from trafficlens.sources.tables import read_if_there
 
 
 class Rule(NamedTuple):
@@ -95,16 +95,6 @@ def _quick(rule: Rule) -> str:
     return rule.pattern.removesuffix("+") + f"{{{rule.least},}}" if rule.pattern == r"[0-9a-f]+" else rule.pattern
 
 
-def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """The ledger, or an empty one if the folder isn't there yet. Any other error is raised."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
 def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text",
                   rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``spans`` to every row of ``versions``: all secrets in its text, by position.
@@ -115,7 +105,7 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text",
     share a blob. No column but the text is looked at.
     """
     spark = versions.sparkSession
-    known = read_ledger(spark, ledger)
+    known = read_if_there(spark, ledger, LEDGER_SCHEMA)
     seen = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     names = F.array(*map(F.lit, _names(rules)))
@@ -126,7 +116,7 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text",
     scan_blobs(unseen, rules).write.mode("append").parquet(ledger)
 
     current = _names(rules)
-    found = (read_ledger(spark, ledger).where(F.size("spans") > 0).groupBy("blob")
+    found = (read_if_there(spark, ledger, LEDGER_SCHEMA).where(F.size("spans") > 0).groupBy("blob")
              .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
              .select(F.col("blob").alias("_blob"), F.filter("spans", lambda s: F.concat_ws("@", s["kind"], s["version"]).isin(current)).alias("_spans")))
     rows = versions.withColumn("_blob", blob_of(F.col(text_col))).join(found, "_blob", "left").drop("_blob")
