@@ -52,3 +52,16 @@ def test_label_encoding_is_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("B",), ("benign",), ("b",), ("Web Attack – Brute Force",)], "label string")
     got = [(r.label, r.label_index, r.rows) for r in M.encode_labels(df).orderBy("label_index").collect()]
     assert got == [("B", 0, 1), ("Web Attack – Brute Force", 1, 1), ("b", 2, 2), ("benign", 3, 1)]
+
+
+def test_forest_does_not_depend_on_input_partitions(spark, sf001):
+    from trafficlens.plans import model as M
+    from trafficlens.plans.features import flow_features_all_labels
+    from trafficlens.session import ensure_checkpoint_dir
+    from trafficlens.sources.tables import read_flow_records
+
+    ensure_checkpoint_dir(spark)
+    features = flow_features_all_labels(read_flow_records(spark, sf001))
+    scores = [{r.flow_id: r.p_attack for r in M.train_holdout(M.spread(features.repartition(n)))[1].collect()}
+              for n in (2, 7)]
+    assert scores[0] and scores[0] == scores[1]

@@ -67,7 +67,7 @@ def finite(c: Column | str) -> Column:
 def floor_div(c: Column | str, divisor: int) -> Column:
     """Integer division rounding toward minus infinity (``-7 // 10 == -1``)."""
     c = F.col(c) if isinstance(c, str) else c
-    return ((c - F.pmod(c, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(divisor)), F.lit(divisor))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -21,6 +21,8 @@ from trafficlens import config
 from trafficlens.operators.epochs import ORIENTATIONS, epoch_counts, host_column
 from trafficlens.operators.filters import filter_service, is_short, size_candidates, unique_connections
 from trafficlens.operators.sizes import best_band, size_bands, size_histogram, top_sizes
+from trafficlens.plans.notices import to_notices, write_notice_log
+from trafficlens.session import run_dir
 from trafficlens.sources.tables import read_conn_log, read_packet_log
 
 COUNT_COLUMNS = ["window_start", "window_end", "host", "n"]
@@ -133,10 +135,16 @@ DETECTORS = {
 }
 
 
-def run_detector(spark: SparkSession, data_dir: str, name: str, **params) -> DataFrame:
+def run_detector(spark: SparkSession, data_dir: str, name: str, notice_dir: str | None = None, **params) -> DataFrame:
+    """Run one detector over a stored table, store its alerts and append each to the notice log."""
     fn, table, orientation = DETECTORS[name]
     reader = read_conn_log if table == "conn_log" else read_packet_log
-    return fn(reader(spark, data_dir), orientation, **params)
+    alerts = fn(reader(spark, data_dir), orientation, **params)
+    base = run_dir(spark, name)
+    alerts.write.parquet(f"{base}/alerts")
+    stored = spark.read.schema(alerts.schema).parquet(f"{base}/alerts")
+    write_notice_log(to_notices(stored.withColumn("detector", F.lit(name))), notice_dir or f"{base}/notices")
+    return stored
 
 
 def run_conn_count_dest(spark: SparkSession, data_dir: str, **params) -> DataFrame:

@@ -32,6 +32,8 @@ from trafficlens.sources.tables import read_flow_records
 
 log = logging.getLogger(__name__)
 
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 16, 1_000_000
+
 
 class _MeanParams(HasInputCols):
     means = Param(Params._dummy(), "means", "fill value per input column", TypeConverters.toListFloat)
@@ -152,19 +154,22 @@ def train_holdout(features: DataFrame, feature_cols: Sequence[str] = FEATURES, *
 
 
 def spread(df: DataFrame, key: str = "flow_id") -> DataFrame:
-    """At least one partition per core, hashed by key, so tree growing uses the whole cluster.
+    """Stored rows in an order and a number of partitions that follow from the data alone.
 
-    Adaptive execution coalesces small tables into few partitions; forest
-    training makes many passes over its input, each as parallel as the input.
+    The forest draws its samples by partition. With rows hashed and sorted by
+    key, into one partition for every ``ROWS_PER_PARTITION`` and
+    ``LEAST_PARTITIONS`` more, the same flows and seed give the same forest
+    on any machine.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+    stored = df.checkpoint()
+    partitions = LEAST_PARTITIONS + stored.count() // ROWS_PER_PARTITION
+    return stored.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
 
 
 def _flow_table(spark: SparkSession, data_dir: str, days: Sequence[str] | None = None) -> DataFrame:
     """All-label features, materialised so training passes reuse them."""
     ensure_checkpoint_dir(spark)
-    return spread(flow_features_all_labels(read_flow_records(spark, data_dir), days)).checkpoint()
+    return spread(flow_features_all_labels(read_flow_records(spark, data_dir), days))
 
 
 def run_split_train_test(spark: SparkSession, data_dir: str, seed: int = config.SPLIT_SEED,
@@ -186,12 +191,17 @@ def run_encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_holdout_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, **forest) -> DataFrame:
-    """Train on five features with a seeded holdout and mean imputation; score the holdout."""
+    """Train on five features with a seeded holdout and mean imputation; score the holdout.
+
+    The holdout's accuracy is written beside the model, in ``holdout_report``.
+    """
     model, preds, pipeline = train_holdout(_flow_table(spark, data_dir), **forest)
-    save_model(model, model_dir or run_dir(spark, "flow_model"), pipeline)
+    model_dir = model_dir or run_dir(spark, "flow_model")
+    save_model(model, model_dir, pipeline)
     preds = preds.checkpoint()
-    acc = preds.agg(F.avg((F.col("prediction") == F.col("is_attack")).cast("double"))).first()[0]
-    log.info("holdout accuracy %.2f", acc if acc is not None else float("nan"))
+    right = (F.col("prediction") == F.col("is_attack")).cast("double")
+    preds.agg(F.count("*").alias("rows"), F.avg(right).alias("accuracy")).write.mode("overwrite").json(
+        f"{model_dir}/holdout_report")
     return preds
 
 
@@ -210,7 +220,7 @@ def run_train_attack_only_model(spark: SparkSession, data_dir: str, label: str =
     """Train on brute-force flows only, as the original feature file allowed: one class."""
     ensure_checkpoint_dir(spark)
     feats = spread(flow_features(read_flow_records(spark, data_dir), label).withColumn(
-        "target", F.lit(0.0))).checkpoint()
+        "target", F.lit(0.0)))
     split = split_train_test(feats)
     train, holdout = split.filter(~F.col("holdout")), split.filter(F.col("holdout"))
     classes = train.select("label").distinct().count()
@@ -289,7 +299,7 @@ def cross_dataset_eval(train_flows: DataFrame, test_flows: DataFrame, clean: boo
     test = with_label_value(flow_features_all_labels(test_flows))
     if clean:
         train, test = drop_all_nonfinite(train, FEATURES), drop_all_nonfinite(test, FEATURES)
-    train, test = spread(train).checkpoint(), spread(test).checkpoint()
+    train, test = spread(train), test.checkpoint()
     pipeline = forest_pipeline(**forest)
     model = pipeline.fit(train)
     if model_dir:

@@ -65,6 +65,9 @@ def to_notices(alerts: DataFrame, service: str | Column = config.SERVICE_NAME) -
 
 
 def _log_value(c: Column) -> Column:
+    """A value as the log writes it: backslashes doubled, tabs and line feeds as escapes, unset as ``-``."""
+    for plain, escaped in (("\\", "\\\\"), ("\t", "\\x09"), ("\n", "\\x0a")):
+        c = F.replace(c, F.lit(plain), F.lit(escaped))
     return F.coalesce(c, F.lit("-"))
 
 

@@ -28,6 +28,9 @@ def get_session(master: str | None = None, app: str = "trafficlens", **conf: str
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Stream state on disk instead of in the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():
@@ -39,13 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job tables.
 
     It is the session's ``spark.checkpoint.dir``. Only when that is unset
-    (a local run or a test) is a private temporary folder created and set.
+    (a local run or a test) is a private temporary folder created and set; on
+    a cluster that folder would differ from machine to machine, so an error
+    is raised instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     # The setting is fixed once the session runs; only the context's folder can still be set.
     local = tempfile.mkdtemp(prefix="trafficlens-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)

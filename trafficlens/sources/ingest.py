@@ -18,51 +18,33 @@ from pyspark.sql import types as T
 
 from trafficlens.functions import utc_day
 from trafficlens.session import ensure_checkpoint_dir, run_dir
-from trafficlens.sources.tables import CONN_LOG, PACKET_LOG, conform, read_table
+from trafficlens.sources.tables import CONN_LOG, PACKET_LOG, conform, read_if_there, read_table
 
-MAX_DAYS = 100_000
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def _touched_days(df: DataFrame) -> list:
-    # Distinct calendar days of a batch: bounded by its time span, not its size.
-    days = [r["day"] for r in df.select("day").distinct().limit(MAX_DAYS + 1).collect()]
-    if len(days) > MAX_DAYS:
-        raise ValueError("input spans too many days for one merge")
-    return days
+CONN_TABLE_COLUMNS = [f.name for f in CONN_LOG.fields] + ["day"]
+PACKET_TABLE_COLUMNS = [f.name for f in PACKET_LOG.fields] + ["day"]
+# Table schemas, given when reading back so that an empty input reads as an empty table.
+CONN_TABLE = T.StructType(CONN_LOG.fields + [T.StructField("day", T.DateType())])
+PACKET_TABLE = T.StructType(PACKET_LOG.fields + [T.StructField("day", T.DateType())])
 
 
 def merge_conn_log(conns: DataFrame, table: str) -> DataFrame:
-    """Upsert connections by ``uid`` into the day-partitioned table at ``table``.
+    """Add the connections that the day-partitioned table at ``table`` lacks, by ``uid``; return them.
 
-    Only the days present in the input are read and rewritten (dynamic
-    partition overwrite); the merged rows are checkpointed first so the
-    rewrite never reads the files it replaces.
+    Stored rows are never rewritten, so a run that fails loses nothing, and
+    repeating it adds only what is still missing. Copies of a connection end
+    on the same day, so only the stored uids of the input's days are read.
     """
     spark = conns.sparkSession
     ensure_checkpoint_dir(spark)
     new = conform(conns, CONN_LOG, "conn_log").dropDuplicates(["uid"]).withColumn("day", utc_day("end_ts"))
-    new = new.checkpoint()
-    days = _touched_days(new)
-    if not days:
-        return new
-    if _table_exists(spark, table):
-        existing = spark.read.parquet(table).filter(F.col("day").isin(days))
-        existing = existing.select(*new.columns)
-        merged = existing.unionByName(new.join(existing.select("uid"), "uid", "left_anti"))
-    else:
-        merged = new
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .parquet(table))
-    return merged
+    first, last = new.agg(F.min("day"), F.max("day")).first()
+    stored = read_if_there(spark, table, CONN_TABLE).select("day", "uid")
+    if first is not None:
+        stored = stored.where(F.col("day").between(first, last) | F.col("day").isNull())
+    same = (new["uid"] == stored["uid"]) & new["day"].eqNullSafe(stored["day"])
+    added = new.join(stored, same, "left_anti").checkpoint()
+    added.write.mode("append").partitionBy("day").parquet(table)
+    return added
 
 
 def load_packet_log(packets: DataFrame, table: str) -> None:
@@ -72,13 +54,6 @@ def load_packet_log(packets: DataFrame, table: str) -> None:
      .parquet(table))
 
 
-CONN_TABLE_COLUMNS = [f.name for f in CONN_LOG.fields] + ["day"]
-PACKET_TABLE_COLUMNS = [f.name for f in PACKET_LOG.fields] + ["day"]
-# Table schemas, given when reading back so that an empty input reads as an empty table.
-CONN_TABLE = T.StructType(CONN_LOG.fields + [T.StructField("day", T.DateType())])
-PACKET_TABLE = T.StructType(PACKET_LOG.fields + [T.StructField("day", T.DateType())])
-
-
 def run_ingest_conn_log(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge conn_log into a connections table keyed by uid, partitioned by day."""
     target = table or run_dir(spark, "connections")

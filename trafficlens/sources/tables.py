@@ -7,6 +7,7 @@ selection and filters are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -108,6 +109,16 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, or an empty one if its folder isn't there yet. Any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
