@@ -8,9 +8,10 @@
    filled one in an order of its own, so short texts compare as well as long.
 3. Bands of registers are hashed. Units that share a band are candidates.
    Within each band value, units are first compared with its most central
-   member only; that links a family of copies without listing its pairs.
-   What lies in different components after two such rounds is compared pair
-   by pair, so that no link is lost.
+   member only; that links most families of copies without listing pairs.
+   Band values whose members still lie in different components are then
+   searched in full, so that no link is lost: small ones as pairs, large ones
+   in blocks that return a spanning forest of their links.
 4. Signatures estimate the similarity of candidates, corrected for registers
    that agree by chance. Only clear misses are dropped; all others are
    confirmed on their full sets.
@@ -33,7 +34,8 @@ REGISTERS = 240
 MANTISSA_BITS = 10
 MISSED = 1e-7  # highest chance that no band finds a pair at the threshold
 CHANCE = 0.1699 * 2.0**-MANTISSA_BITS  # share of unequal registers that agree by chance, for sets of like size
-LEADER_ROUNDS = 2
+FEW = 16  # members up to which a band value is searched as pairs
+BLOCK = 500
 _EDGES = np.array([(i << 64) // REGISTERS for i in range(REGISTERS)], dtype=np.uint64)
 # For every register, the rank at which it would borrow from each other one.
 _BORROWING = mix(np.arange(REGISTERS**2, dtype=np.uint64) + np.uint64(1)).reshape(REGISTERS, REGISTERS).argsort(
@@ -104,17 +106,19 @@ def _promising(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFra
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _sets(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
+    """The shingle set of every text."""
+    for _, _, data, offsets in byte_chunks(texts):
+        starts, ends, first = find_words(data, offsets)
+        yield from shingles(hash_spans(data, starts, ends, LOWER), first, size)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs with 100 * intersection >= percent * union on their full shingle sets."""
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in byte_chunks(column):
-            starts, ends, first = find_words(data, offsets)
-            yield from shingles(hash_spans(data, starts, ends, LOWER), first, size)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(sets(batch.column(2)), sets(batch.column(3)), strict=True):
+            for x, y in zip(_sets(batch.column(2), size), _sets(batch.column(3), size), strict=True):
                 shared = len(x) + len(y) - len(np.union1d(x, y))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
@@ -127,6 +131,52 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
         run, pairs.select("a", "b").schema)
 
 
+def _linked_pairs(pairs: DataFrame, units: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    promising = store(_promising(pairs.distinct(), units, percent / 100), "near_duplicate_pairs")
+    return store(_confirmed(promising, docs, size, percent), "near_duplicate_links")
+
+
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between sets, by place, that connect all that are connected; at most one less than there are sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    _, column = np.unique(column[common], return_inverse=True)
+    held = np.zeros((len(sets), column.max(initial=-1) + 1), np.float32)
+    held[owner[common], column] = 1
+    shared, n = held @ held.T, np.array([len(s) for s in sets])
+    linked = 100 * shared >= percent * (n[:, None] + n - shared)
+    left, links = np.ones(len(sets), bool), []
+    for start in range(len(sets)):
+        waiting = [start] if left[start] else []
+        left[start] = False
+        while waiting:
+            here = waiting.pop()
+            reached = np.flatnonzero(linked[here] & left)
+            left[reached] = False
+            links += [(here, there) for there in reached.tolist()]
+            waiting += reached.tolist()
+    return links
+
+
+def _linked_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within band values of many members, each pair of blocks of members in a task of its own."""
+    def search(rows: pa.Table) -> pa.Table:
+        links = spanning_links(list(_sets(rows["text"], size)), percent)
+        units = rows["unit"]
+        return pa.table({name: units.take(pa.array([x[i] for x in links], pa.int64())) for i, name in enumerate("ab")})
+
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own, other = F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = members.withColumn("blocks", blocks).withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", "unit", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+    texts = store(docs.join(members.select(F.col("unit").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+                  .withColumnRenamed("id", "unit"), "near_duplicate_texts")
+    kind = members.schema["unit"].dataType.simpleString()
+    return dealt.join(texts, "unit").groupBy("band", "i", "j").applyInArrow(search, f"a {kind}, b {kind}").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
     """Component of near-duplicates for every document; one row for each input row.
@@ -151,30 +201,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = store(bands.join(shared, "band"), "near_duplicate_bands")
     central = members.groupBy("unit").agg(F.sum("members").alias("central"))
-    open_bands = members.join(central, "unit").select("band", "unit", "central", F.col("unit").alias("component"))
-    links = None
-    for last in [False] * LEADER_ROUNDS + [True]:
-        if last:
-            x, y = open_bands.alias("x"), open_bands.alias("y")
-            pairs = x.join(y, F.col("x.band") == F.col("y.band")).where("x.component < y.component").select(
-                F.col("x.unit").alias("a"), F.col("y.unit").alias("b"))
-        else:
-            leader = open_bands.groupBy("band").agg(F.max_by(F.struct("unit", "component"), F.struct(
-                "central", -F.col("unit"))).alias("leader"))
-            pairs = open_bands.join(leader, "band").where("component != leader.component").select(
-                F.col("leader.unit").alias("a"), F.col("unit").alias("b"))
-        pairs = store(_promising(pairs.distinct(), units, similarity), "near_duplicate_pairs")
-        found = store(_confirmed(pairs, docs, shingle, percent), "near_duplicate_links")
-        links = found if links is None else links.union(found)
-        components = store(connected_components(links), "near_duplicate_components")
-        if not last:
-            # Bands whose members lie in one component have no more links to offer.
-            placed = open_bands.drop("component").join(components.withColumnRenamed("node", "unit"), "unit", "left")
-            placed = placed.withColumn("component", F.coalesce("component", "unit"))
-            mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-            open_bands = store(placed.join(mixed, "band", "left_semi"), "near_duplicate_bands")
-            if open_bands.isEmpty():
-                break
+    open_bands = members.join(central, "unit").select("band", "unit", "central")
+    leader = open_bands.groupBy("band").agg(F.max_by("unit", F.struct("central", -F.col("unit"))).alias("a"))
+    pairs = open_bands.join(leader, "band").where("unit != a").select("a", F.col("unit").alias("b"))
+    links = _linked_pairs(pairs, units, docs, shingle, percent)
+    components = store(connected_components(links), "near_duplicate_components")
+
+    # Band values whose members lie in one component have no more links to offer.
+    placed = members.join(components.withColumnRenamed("node", "unit"), "unit", "left").select(
+        "band", "unit", "members", F.coalesce("component", "unit").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    rest = store(placed.join(mixed, "band", "left_semi"), "near_duplicate_bands")
+    if not rest.isEmpty():
+        few = rest.where(F.col("members") <= FEW)
+        x, y = few.alias("x"), few.alias("y")
+        pairs = x.join(y, F.col("x.band") == F.col("y.band")).where("x.component < y.component").select(
+            F.col("x.unit").alias("a"), F.col("y.unit").alias("b"))
+        more = _linked_pairs(pairs, units, docs, shingle, percent)
+        many = store(_linked_blocks(rest.where(F.col("members") > FEW), docs, shingle, percent), "near_duplicate_links")
+        components = store(connected_components(links.union(more).union(many)), "near_duplicate_components")
 
     placed = groups.join(components.withColumnRenamed("node", "unit"), "unit", "left").select(
         *sets, F.coalesce("component", "unit").alias("component"))
