@@ -113,7 +113,7 @@ def _sets(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
         yield from shingles(hash_spans(data, starts, ends, LOWER), first, size)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs with 100 * intersection >= percent * union on their full shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,16 +124,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
                 pa.array(linked, pa.bool_()))
 
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = store(docs.join(asked, "id", "left_semi").dropDuplicates(["id"]), "near_duplicate_texts")
     a, b = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         run, pairs.select("a", "b").schema)
 
 
-def _linked_pairs(pairs: DataFrame, units: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked_pairs(pairs: DataFrame, units: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     promising = store(_promising(pairs.distinct(), units, percent / 100), "near_duplicate_pairs")
-    return store(_confirmed(promising, docs, size, percent), "near_duplicate_links")
+    return store(_confirmed(promising, texts, size, percent), "near_duplicate_links")
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -159,7 +157,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _linked_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within band values of many members, each pair of blocks of members in a task of its own."""
     def search(rows: pa.Table) -> pa.Table:
         links = spanning_links(list(_sets(rows["text"], size)), percent)
@@ -171,10 +169,10 @@ def _linked_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int)
     dealt = members.withColumn("blocks", blocks).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "band", "unit", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
-    texts = store(docs.join(members.select(F.col("unit").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-                  .withColumnRenamed("id", "unit"), "near_duplicate_texts")
     kind = members.schema["unit"].dataType.simpleString()
-    return dealt.join(texts, "unit").groupBy("band", "i", "j").applyInArrow(search, f"a {kind}, b {kind}").distinct()
+    found = dealt.join(texts.withColumnRenamed("id", "unit"), "unit").groupBy("band", "i", "j").applyInArrow(
+        search, f"a {kind}, b {kind}")
+    return found.distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -195,16 +193,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = store(described.where("n_shingles > 0 and id is not null").groupBy(*sets).agg(F.min("id").alias("unit")),
                    "near_duplicate_units")
     chosen = groups.select(F.col("unit").alias("id"), *sets)
-    units = described.join(chosen, ["id", *sets], "left_semi").dropDuplicates(["id", *sets]).withColumnRenamed("id", "unit")
+    units = store(described.join(chosen, ["id", *sets], "left_semi").dropDuplicates(["id", *sets])
+                  .withColumnRenamed("id", "unit"), "near_duplicate_units")
 
     bands = units.select("unit", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = store(bands.join(shared, "band"), "near_duplicate_bands")
+    # Only texts that share a band value are ever compared, so all others are left behind here, once.
+    texts = store(docs.join(members.select(F.col("unit").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]),
+                  "near_duplicate_texts")
     central = members.groupBy("unit").agg(F.sum("members").alias("central"))
     open_bands = members.join(central, "unit").select("band", "unit", "central")
     leader = open_bands.groupBy("band").agg(F.max_by("unit", F.struct("central", -F.col("unit"))).alias("a"))
     pairs = open_bands.join(leader, "band").where("unit != a").select("a", F.col("unit").alias("b"))
-    links = _linked_pairs(pairs, units, docs, shingle, percent)
+    links = _linked_pairs(pairs, units, texts, shingle, percent)
     components = store(connected_components(links), "near_duplicate_components")
 
     # Band values whose members lie in one component have no more links to offer.
@@ -217,8 +219,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         x, y = few.alias("x"), few.alias("y")
         pairs = x.join(y, F.col("x.band") == F.col("y.band")).where("x.component < y.component").select(
             F.col("x.unit").alias("a"), F.col("y.unit").alias("b"))
-        more = _linked_pairs(pairs, units, docs, shingle, percent)
-        many = store(_linked_blocks(rest.where(F.col("members") > FEW), docs, shingle, percent), "near_duplicate_links")
+        more = _linked_pairs(pairs, units, texts, shingle, percent)
+        many = store(_linked_blocks(rest.where(F.col("members") > FEW), texts, shingle, percent), "near_duplicate_links")
         components = store(connected_components(links.union(more).union(many)), "near_duplicate_components")
 
     placed = groups.join(components.withColumnRenamed("node", "unit"), "unit", "left").select(
