@@ -18,8 +18,7 @@ from trafficlens.session import run_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
-    scored = quality.classify_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scored.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return quality.drop_rejected(docs, *quality.learn_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

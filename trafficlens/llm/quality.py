@@ -185,18 +185,41 @@ def score_quality(docs: DataFrame, vectors: np.ndarray, net: Network, id_col: st
         run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double")
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> DataFrame:
-    """Learn ``labels.quality`` and score ``docs`` (``doc_id``, ``text``).
+def drop_rejected(docs: DataFrame, vectors: np.ndarray, net: Network, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``THRESHOLD`` or more, with all their columns.
+
+    Rows are judged where they lie, so none is moved or joined. Null, empty
+    and blank texts get the score of a text without words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((vectors, tuple(net)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, net = shared.value[0], Network(*shared.value[1])
+        for batch in batches:
+            text = batch.column(batch.schema.get_field_index(text_col))
+            for lo, hi, rows in pooled(text, vectors):
+                yield batch.slice(lo, hi - lo).filter(pa.array(probability(net, rows) >= THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> tuple[np.ndarray, Network]:
+    """Word vectors of all ``docs`` (``doc_id``, ``text``) and a network that knows ``labels.quality``.
 
     A fifth of the documents is held out by the checksum of its id. Of the
     others, at most ``rows_per_label`` of each label are learnt from.
     """
-    held_out = remainder("doc_id", 5) == 0
-    sample = labelled_sample(labels.where(~held_out), "doc_id", "quality", rows_per_label)
+    sample = labelled_sample(labels.where(remainder("doc_id", 5) != 0), "doc_id", "quality", rows_per_label)
     texts, good = sample_texts(docs, sample, "doc_id", "text")
     vectors = word_vectors(docs)
     rows = np.concatenate([np.zeros((0, 2 * SIZE), np.float32), *[x for *_, x in pooled(texts, vectors)]])
-    scored = score_quality(docs, vectors, train(rows.astype(np.float64), np.array(good, float)))
+    return vectors, train(rows.astype(np.float64), np.array(good, float))
+
+
+def classify_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> DataFrame:
+    """Score every row of ``docs`` with what ``learn_quality`` learns from them."""
+    held_out = remainder("doc_id", 5) == 0
+    scored = score_quality(docs, *learn_quality(docs, labels, rows_per_label))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 

@@ -53,7 +53,10 @@ def labelled_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int
 
 
 def sample_texts(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> tuple[pa.Array, list]:
-    """Whole texts and labels of a bounded sample, in order of ids, for fitting on the driver."""
+    """Whole texts and labels of a bounded sample, in order of ids, for fitting on the driver.
+
+    As the sample is bounded, its ids go to the documents, which stay where they are.
+    """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    drawn = texts.join(sample, "id").toArrow().sort_by("id")
+    drawn = texts.join(F.broadcast(sample), "id").toArrow().sort_by("id")
     return drawn["text"], drawn["label"].to_pylist()
