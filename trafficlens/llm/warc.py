@@ -26,7 +26,8 @@ def to_records(pages: DataFrame, files: int, id_col: str = "page_id", url_col: s
                html_col: str = "html") -> DataFrame:
     """A resource record for every page: ``file`` (0 to ``files - 1``), ``page_id`` and ``record``.
 
-    Null addresses and pages become empty ones.
+    Null addresses and pages become empty ones. All records of a file lie in
+    one partition, where ``write_warc`` needs them.
     """
     body = F.coalesce(F.col(html_col), F.lit(""))
     head = F.concat(F.lit(f"{FIRST_LINE}WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
@@ -34,47 +35,64 @@ def to_records(pages: DataFrame, files: int, id_col: str = "page_id", url_col: s
                     F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]", ""),
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
                     F.lit(RECORD_END))
-    return pages.select(F.pmod(F.xxhash64(id_col), F.lit(files)).cast("int").alias("file"),
-                        F.col(id_col).cast("long").alias("page_id"), F.concat(head, body).alias("record"))
+    records = pages.select(F.pmod(F.xxhash64(id_col), F.lit(files)).cast("int").alias("file"),
+                           F.col(id_col).cast("long").alias("page_id"), F.concat(head, body).alias("record"))
+    return records.repartition("file")
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write records (``file``, ``page_id``, ``record``) as archive files, one folder ``file=<n>`` for each."""
-    (records.repartition("file").sortWithinPartitions("file", "page_id", "record").select("file", "record")
-     .write.partitionBy("file").option("lineSep", RECORD_END).text(path))
+def write_warc(records: DataFrame, path: str, *above: str) -> None:
+    """Write records (``file``, ``page_id``, ``record``) as compressed archive files, one folder ``file=<n>`` for each.
+
+    Columns named in ``above`` make folders above those, so several replicas
+    can be written at once.
+    """
+    folders = [*above, "file"]
+    (records.sortWithinPartitions(*folders, "page_id", "record").select(*folders, "record")
+     .write.partitionBy(*folders).option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, *values: Column) -> DataFrame:
     """Records of archive files with their place: ``file``, ``offset`` and ``length`` in bytes, and ``record``.
 
+    With ``values``, these are taken from each record in its place, before
+    rows move, and returned instead of it. Offsets count uncompressed bytes.
     Files are cut where a record's end meets the next one's first line. A
     page that itself holds that sequence comes in two parts; every byte is
     still in one of them.
     """
     raw = spark.read.option("lineSep", RECORD_END + FIRST_LINE).text(path)
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = raw.select(F.col("file").cast("int"), F.col("value").alias("record"), place.alias("place"),
-                       F.octet_length("value").cast("long").alias("length"))
+    records = raw.select(F.col("file").cast("int"), F.col("value").alias("record"), place.alias("place"),
+                         F.octet_length("value").cast("long").alias("length"))
+    lines = records.select("file", "place", "length", *(values or ["record"]))
     before = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     gap = len(RECORD_END + FIRST_LINE)
     places = lines.withColumn("offset", F.coalesce(F.sum(F.col("length") + gap).over(before), F.lit(0)))
-    return places.select("file", "offset", "length", "record")
+    return places.drop("place")
 
 
 def _hash(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def build_tree(records: DataFrame) -> DataFrame:
-    """Hash trees of archive files: ``file``, ``level``, ``node`` and ``hash``.
+def index_warc(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each record: ``file``, ``offset``, ``length``, ``hash`` and ``page_id``. Archives are read once."""
+    page = F.regexp_extract("record", r"WARC-Record-ID: <urn:page:(-?\d+)>", 1)
+    number = F.nullif(page, F.lit("")).try_cast("long")
+    return store(read_warc(spark, path, _hash(F.col("record")).alias("hash"), number.alias("page_id")), "warc_index")
+
+
+def build_tree(index: DataFrame) -> DataFrame:
+    """Hash trees of archive files, from ``file``, ``offset`` and ``hash`` of their records.
+
+    Returns ``file``, ``level``, ``node`` and ``hash``.
 
     Level 0 holds the records, whose nodes are their offsets. From level 1
     on, a node is a range of offsets and its hash covers the nodes below it
     in order. A range holds at most ``RANGE_BYTES`` records, a node above
     ``FAN_OUT`` children.
     """
-    level = store(records.select("file", F.lit(0).alias("level"), F.col("offset").alias("node"),
-                                 _hash(F.col("record")).alias("hash")), "warc_tree")
+    level = index.select("file", F.lit(0).alias("level"), F.col("offset").alias("node"), "hash")
     tree = level
     for n in range(1, LEVELS + 1):
         child = F.struct("node", F.hex("hash").alias("hash"))
@@ -113,13 +131,8 @@ def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFram
     Returns ``file``, ``offset``, ``length``, ``page_id`` and ``state``. Equal
     replicas give no rows.
     """
-    kept, copied = read_warc(spark, original), read_warc(spark, replica)
+    kept, copied = index_warc(spark, original), index_warc(spark, replica)
     found = differing_records(build_tree(kept), build_tree(copied))
-    page = F.regexp_extract("record", r"WARC-Record-ID: <urn:page:(-?\d+)>", 1)
-
-    def described(records: DataFrame) -> DataFrame:
-        return records.select("file", "offset", "length", F.expr("try_cast(nullif(page, '') as long)").alias("page_id"))
-
-    lost = found.where("state != 'extra'").join(described(kept.withColumn("page", page)), ["file", "offset"])
-    extra = found.where("state = 'extra'").join(described(copied.withColumn("page", page)), ["file", "offset"])
+    lost = found.where("state != 'extra'").join(kept, ["file", "offset"])
+    extra = found.where("state = 'extra'").join(copied, ["file", "offset"])
     return lost.unionByName(extra).select("file", "offset", "length", "page_id", "state")
