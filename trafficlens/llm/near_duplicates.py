@@ -37,9 +37,10 @@ CHANCE = 0.1699 * 2.0**-MANTISSA_BITS  # share of unequal registers that agree b
 FEW = 16  # members up to which a band value is searched as pairs
 BLOCK = 500
 _EDGES = np.array([(i << 64) // REGISTERS for i in range(REGISTERS)], dtype=np.uint64)
-# For every register, the rank at which it would borrow from each other one.
-_BORROWING = mix(np.arange(REGISTERS**2, dtype=np.uint64) + np.uint64(1)).reshape(REGISTERS, REGISTERS).argsort(
-    axis=1).argsort(axis=1).astype(np.uint8)
+# For every register, the rank at which it would take the value of each one: its own comes first.
+_BORROWING = mix(np.arange(REGISTERS**2, dtype=np.uint64) + np.uint64(1)).reshape(REGISTERS, REGISTERS)
+np.fill_diagonal(_BORROWING, 0)
+_BORROWING = _BORROWING.argsort(axis=1).argsort(axis=1).astype(np.uint8)
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
