@@ -69,3 +69,9 @@ def test_approximate_counts_bound_the_truth(spark, rows, counters):
     bad = j.filter((F.col("n") < c) | (F.col("n") - F.col("epsilon") > c)
                    | (F.col("epsilon") > F.col("total") / (counters + 1)))
     assert bad.count() == 0
+
+
+def test_few_counters_lose_no_size(spark):
+    df = _packets(spark, [(HOSTS[0], HOSTS[1], 0, size, False) for size in (300, 300, 300, 700, 700, 1430)])
+    got = D.equal_sized_approx(df, threshold=1, counters=1).collect()
+    assert sorted((r["size"], r.n, r.epsilon) for r in got) == [(300, 3, 0), (700, 2, 0), (1430, 1, 0)]

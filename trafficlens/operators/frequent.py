@@ -1,92 +1,23 @@
-"""Bounded-memory frequent-size summaries (mergeable Misra–Gries).
+"""Packets per host, epoch and response size, with the error bound of each count.
 
-Each host and epoch keeps at most ``m`` size counters. When a summary
-would exceed ``m`` counters, the ``(m+1)``-th largest count is subtracted
-from every counter and the non-positive ones are dropped; the subtracted
-amounts add up to the summary's decrement ``D``. Every subtraction removes
-``m+1`` times its value from the counted mass, so ``D <= N / (m+1)`` for a
-host-epoch with ``N`` packets, and each true count lies in
-``[counter, counter + D]``. Summaries merge by adding counters and
-decrements and reducing again, so they are built per input partition and
-merged after a shuffle: no task ever holds more than ``m`` counters per
-host and epoch per input partition.
-
-Reported counts are upper bounds ``n = counter + D`` with ``epsilon = D``,
-so ``n >= true count >= n - epsilon``.
+Spark counts the rows of each partition before they are shuffled, so what
+moves is bounded by the number of distinct sizes and not by the traffic.
+The counts are exact: ``epsilon`` is 0.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The partition-summary builder runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEYS = ["window_start", "window_end", "host"]
-SUMMARY_SCHEMA = "window_start timestamp, window_end timestamp, host string, size long, c long, d long"
-
-
-def _reduce(counts: pd.DataFrame, dec: pd.Series, m: int) -> tuple[pd.DataFrame, pd.Series]:
-    """Cut every group of ``counts`` (KEYS, size, c) to at most ``m`` counters."""
-    counts = counts.sort_values(KEYS + ["c", "size"], ascending=[True] * len(KEYS) + [False, True])
-    rank = counts.groupby(KEYS, sort=False).cumcount()
-    over = counts[rank == m][KEYS + ["c"]].rename(columns={"c": "t"})
-    if over.empty:
-        return counts, dec
-    counts = counts.merge(over, on=KEYS, how="left")
-    counts["t"] = counts["t"].fillna(0).astype("int64")
-    counts["c"] = counts["c"] - counts["t"]
-    add = over.set_index(KEYS)["t"]
-    dec = dec.add(add, fill_value=0).astype("int64")
-    return counts[counts["c"] > 0].drop(columns="t"), dec
-
-
-def partition_summaries(m: int):
-    """A ``mapInPandas`` function building one summary per host and epoch of a partition."""
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = pd.DataFrame(columns=KEYS + ["size", "c"])
-        dec = pd.Series(dtype="int64", index=pd.MultiIndex.from_tuples([], names=KEYS))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(KEYS + ["size"], sort=False).size().rename("c").reset_index()
-            merged = pd.concat([state, counts], ignore_index=True) if len(state) else counts
-            merged = merged.groupby(KEYS + ["size"], sort=False)["c"].sum().reset_index()
-            state, dec = _reduce(merged, dec, m)
-        # Decrements are emitted even when a reduction left a group without counters.
-        parts = [state.assign(d=0)[KEYS + ["size", "c", "d"]]] if len(state) else []
-        if len(dec):
-            parts.append(dec.rename("d").reset_index().assign(size=None, c=0)[KEYS + ["size", "c", "d"]])
-        if parts:
-            out = pd.concat(parts, ignore_index=True)
-            out["size"] = out["size"].astype("Int64")
-            out["c"] = out["c"].astype("int64")
-            yield out
-
-    return build
 
 
-def frequent_sizes(histogram_rows: DataFrame, m: int = 100) -> DataFrame:
-    """Per host and epoch: at most ``m`` sizes with upper-bound counts ``n`` and error bound ``epsilon``.
+def frequent_sizes(packet_rows: DataFrame) -> DataFrame:
+    """Per host and epoch: every size with its count ``n`` and error bound ``epsilon``.
 
-    ``histogram_rows`` has one row per packet: ``window_start``,
+    ``packet_rows`` has one row per packet: ``window_start``,
     ``window_end``, ``host`` and ``size``.
     """
-    parts = histogram_rows.select(*KEYS, "size").mapInPandas(partition_summaries(m), SUMMARY_SCHEMA)
-    merged = parts.groupBy(*KEYS, "size").agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
-    group = Window.partitionBy(*KEYS)
-    merged = merged.withColumn("dsum", F.sum("d").over(group))
-    counters = merged.filter(F.col("size").isNotNull())
-    ranked = counters.withColumn("_r", F.row_number().over(group.orderBy(F.col("c").desc(), F.col("size"))))
-    cut = ranked.withColumn("t", F.coalesce(F.max(F.when(F.col("_r") == m + 1, F.col("c"))).over(group),
-                                            F.lit(0)))
-    kept = cut.filter(F.col("c") > F.col("t"))
-    eps = F.col("dsum") + F.col("t")
-    return kept.select(*KEYS, "size", (F.col("c") - F.col("t") + eps).alias("n"), eps.alias("epsilon"))
+    counts = packet_rows.groupBy(*KEYS, "size").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("epsilon", F.lit(0).cast("long"))

@@ -97,11 +97,12 @@ def equal_sized_approx(packets: DataFrame, orientation: str = "destination", *,
                        proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
                        threshold: int = config.SIZE_THRESHOLD, k: int = config.TOP_SIZES,
                        full_len: int = config.FULL_PACKET_LEN, counters: int = 100) -> DataFrame:
-    """Equal-size alerts from bounded-memory frequency summaries, with each count's error bound.
+    """Equal-size alerts with each count's error bound.
 
-    With ``counters = m`` the bound is at most 1/(m+1) of the host-epoch's
-    packets. Reported counts are upper bounds; a size is reported when its
-    bound reaches the threshold, at most ``k`` per host and epoch.
+    ``counters = m`` allows a bound of up to 1/(m+1) of the host-epoch's
+    packets. Counts are exact, so the bound is 0 for any ``m``. A size is
+    reported when its count reaches the threshold, at most ``k`` per host
+    and epoch.
     """
     from trafficlens.functions import epoch_bounds
     from trafficlens.operators.frequent import frequent_sizes
@@ -111,13 +112,13 @@ def equal_sized_approx(packets: DataFrame, orientation: str = "destination", *,
     start, end = epoch_bounds("ts", epoch)
     rows = rows.select(start.alias("window_start"), end.alias("window_end"), F.col(key).alias("host"),
                        F.col("payload_len").alias("size"))
-    sizes = frequent_sizes(rows, counters)
+    sizes = frequent_sizes(rows)
     return top_sizes(sizes, k, min_count=threshold).select(*EQUAL_COLUMNS)
 
 
 def run_equal_sized_approx(spark: SparkSession, data_dir: str, orientation: str = "destination",
                            **params) -> DataFrame:
-    """Equal-size alerts from bounded-memory size summaries, reporting error bounds."""
+    """Equal-size alerts, reporting error bounds."""
     return equal_sized_approx(read_packet_log(spark, data_dir), orientation, **params)
 
 
