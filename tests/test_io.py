@@ -5,6 +5,7 @@ import os
 import struct
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.builders import at, conns, packets
@@ -12,6 +13,7 @@ from trafficlens.operators.filters import FEATURES
 from trafficlens.plans import features as X
 from trafficlens.plans.alerts import all_detectors
 from trafficlens.plans.notices import to_notices, write_notice_log
+from trafficlens.sources import captures
 from trafficlens.sources import ingest as I
 from trafficlens.sources.captures import read_captures
 from trafficlens.sources.monitor_logs import load_kind, read_log_files
@@ -105,3 +107,11 @@ def test_capture_decoding(spark):
     assert t.ts == dt.datetime(2026, 3, 2, 12, 0, 0, 1)
     assert (got[1].proto, got[1].src_ip, got[1].tcp_flags) == ("ARP", None, None)
     assert at(0).year == 2026 and F.lit(1) is not None
+
+
+def test_capture_frames_come_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(captures, "BATCH_FRAMES", 2)
+    content = _pcap([(i, _tcp_frame([10, 0, 0, 1], [10, 9, 9, 9], 5000, 443, 0x18, i)) for i in range(5)])
+    files = pd.DataFrame({"path": ["a.pcap"], "content": [content]})
+    got = [b["frame_no"].tolist() for b in captures._decode_files(iter([files]))]
+    assert got == [[1, 2], [3, 4], [5]]
