@@ -153,17 +153,18 @@ def train_holdout(features: DataFrame, feature_cols: Sequence[str] = FEATURES, *
     return model, preds, pipeline
 
 
-def spread(df: DataFrame, key: str = "flow_id") -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Stored rows in an order and a number of partitions that follow from the data alone.
 
     The forest draws its samples by partition. With rows hashed and sorted by
-    key, into one partition for every ``ROWS_PER_PARTITION`` and
-    ``LEAST_PARTITIONS`` more, the same flows and seed give the same forest
-    on any machine.
+    keys (``flow_id`` if none is given), into one partition for every
+    ``ROWS_PER_PARTITION`` and ``LEAST_PARTITIONS`` more, the same rows and
+    seed give the same forest on any machine.
     """
+    keys = keys or ("flow_id",)
     stored = df.checkpoint()
     partitions = LEAST_PARTITIONS + stored.count() // ROWS_PER_PARTITION
-    return stored.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
+    return stored.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
 def _flow_table(spark: SparkSession, data_dir: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -193,14 +194,14 @@ def run_encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_train_holdout_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, **forest) -> DataFrame:
     """Train on five features with a seeded holdout and mean imputation; score the holdout.
 
-    The holdout's accuracy is written beside the model, in ``holdout_report``.
+    The holdout's accuracy, to two decimals, is written beside the model, in ``holdout_report``.
     """
     model, preds, pipeline = train_holdout(_flow_table(spark, data_dir), **forest)
     model_dir = model_dir or run_dir(spark, "flow_model")
     save_model(model, model_dir, pipeline)
     preds = preds.checkpoint()
     right = (F.col("prediction") == F.col("is_attack")).cast("double")
-    preds.agg(F.count("*").alias("rows"), F.avg(right).alias("accuracy")).write.mode("overwrite").json(
+    preds.agg(F.count("*").alias("rows"), F.round(F.avg(right), 2).alias("accuracy")).write.mode("overwrite").json(
         f"{model_dir}/holdout_report")
     return preds
 
@@ -235,14 +236,18 @@ def run_train_attack_only_model(spark: SparkSession, data_dir: str, label: str =
                       F.lit(classes).cast("int").alias("classes"))
 
 
-def predict_flows(model: PipelineModel, flows: DataFrame, missing: str = "impute") -> DataFrame:
-    """Build features over the scored flows themselves and predict brute force per flow."""
+def predict_flows(model: PipelineModel, flows: DataFrame, missing: str = "impute",
+                  keep: Sequence[str] = ("flow_id",)) -> DataFrame:
+    """Build features over the scored flows themselves and predict brute force per flow.
+
+    ``keep`` names the columns that identify a flow in the result.
+    """
     feats = flow_features(flows)
     if missing == "drop":
         feats = drop_any_nonfinite(feats, FEATURES)
     elif missing != "impute":
         raise ValueError("missing must be 'impute' or 'drop'")
-    return scored(model, feats)
+    return scored(model, feats, keep)
 
 
 def run_predict_flows(spark: SparkSession, data_dir: str, model_dir: str | None = None, missing: str = "impute",

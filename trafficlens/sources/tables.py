@@ -87,9 +87,18 @@ WATCHED_SERVICES = T.StructType([
     T.StructField("full_packet_len", T.LongType()),
 ])
 
+HOST_LABELS = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("epoch_start", T.TimestampType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("role", T.StringType()),
+])
+
 SCHEMAS = {
     "conn_log": CONN_LOG,
     "packet_log": PACKET_LOG,
+    "burst_packets": PACKET_LOG,
+    "host_labels": HOST_LABELS,
     "capture_frames": CAPTURE_FRAMES,
     "flow_records": FLOW_RECORDS,
     "monitor_lines": MONITOR_LINES,
@@ -136,6 +145,20 @@ def read_packet_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "packet_log")
 
 
+def read_burst_packets(spark: SparkSession, root: str) -> DataFrame:
+    """Packets of the second sensor, which records dense bursts only; none of them is in the packet log."""
+    return read_table(spark, root, "burst_packets")
+
+
+def read_all_packets(spark: SparkSession, root: str) -> DataFrame:
+    """The packets of both sensors."""
+    return read_packet_log(spark, root).unionByName(read_burst_packets(spark, root))
+
+
+def read_host_labels(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "host_labels")
+
+
 def read_capture_frames(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "capture_frames")
 
