@@ -108,18 +108,24 @@ def all_detectors(conns: DataFrame, packets: DataFrame, *, port: int = config.SE
     conn_alerts = conn_alerts.select("a.detector", "window_start", "window_end", "host", "a.n").filter(
         F.col("n") >= F.lit(count_threshold))
     ps = shared_packet_stats(packets.filter(service_traffic(port, proto)), epoch=epoch)
-    pkt_alerts = (ps.groupBy(*ORIENTED).agg(F.sum("n").alias("n"))
+    return pad_alert_columns(conn_alerts).unionByName(packet_alerts(ps, count_threshold, size_threshold, k, deviation))
+
+
+def packet_alerts(stats: DataFrame, count_threshold: int = config.COUNT_THRESHOLD,
+                  size_threshold: int = config.SIZE_THRESHOLD, k: int = config.TOP_SIZES,
+                  deviation: int = config.SIZE_DEVIATION) -> DataFrame:
+    """Alerts of the six packet detectors, from counts per orientation, host, epoch and size key."""
+    pkt_alerts = (stats.groupBy(*ORIENTED).agg(F.sum("n").alias("n"))
                   .filter(F.col("n") >= F.lit(count_threshold))
                   .select(_detector_name("packet_count").alias("detector"), "window_start", "window_end", "host", "n"))
-    hist = ps.filter(F.col("size").isNotNull())
+    hist = stats.filter(F.col("size").isNotNull())
     equal = (top_sizes(hist, k, min_count=size_threshold, group=ORIENTED)
              .select(_detector_name("equal_sized").alias("detector"), "window_start", "window_end", "host",
                      "n", "size", "epsilon"))
     similar = (best_band(size_bands(hist, deviation, ORIENTED), size_threshold, ORIENTED)
                .select(_detector_name("similar_sized").alias("detector"), "window_start", "window_end", "host",
                        "n", "size", "n_sizes"))
-    return (pad_alert_columns(conn_alerts).unionByName(pad_alert_columns(pkt_alerts)).unionByName(pad_alert_columns(equal))
-            .unionByName(pad_alert_columns(similar)))
+    return pad_alert_columns(pkt_alerts).unionByName(pad_alert_columns(equal)).unionByName(pad_alert_columns(similar))
 
 
 def run_all_detector_alerts(spark: SparkSession, data_dir: str, notice_dir: str | None = None) -> DataFrame:
