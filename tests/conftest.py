@@ -13,7 +13,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["conn_log", "packet_log", "capture_frames", "flow_records", "monitor_lines", "watched_services"]
+TABLES = ["conn_log", "packet_log", "burst_packets", "host_labels", "capture_frames", "flow_records", "monitor_lines",
+          "watched_services"]
 
 
 def data_root() -> str:

@@ -3,7 +3,22 @@
 import pytest
 
 from tests.conftest import assert_same
-from trafficlens.plans import alerts, captures, detectors, evaluation, features, flow_filters, model, stages
+from trafficlens.plans import (
+    alerts,
+    backfill,
+    captures,
+    detectors,
+    evaluation,
+    features,
+    flow_filters,
+    ground_truth,
+    incidents,
+    logins,
+    model,
+    stages,
+    traffic_audit,
+    traffic_flows,
+)
 from trafficlens.sources import ingest, monitor_logs
 from trafficlens.streaming import detectors as streams
 
@@ -58,11 +73,21 @@ CASES = {
     "filter_short_flows": (flow_filters.run_filter_short_flows, flow_filters.FILTER_SHORT_FLOWS_SQL),
     "drop_any_nonfinite": (flow_filters.run_drop_any_nonfinite, flow_filters.DROP_ANY_NONFINITE_SQL),
     "drop_all_nonfinite": (flow_filters.run_drop_all_nonfinite, flow_filters.DROP_ALL_NONFINITE_SQL),
+    "packets_to_flows": (traffic_flows.run_packets_to_flows, traffic_flows.PACKETS_TO_FLOWS_SQL),
+    "conn_packet_audit": (traffic_audit.run_conn_packet_audit, traffic_audit.CONN_PACKET_AUDIT_SQL),
+    "login_failures": (logins.run_login_failures, logins.LOGIN_FAILURES_SQL),
+    "incident_report": (incidents.run_incident_report, incidents.INCIDENT_REPORT_SQL),
+    "attack_groups": (incidents.run_attack_groups, incidents.ATTACK_GROUPS_SQL),
+    "backfill_alerts": (backfill.run_backfill_alerts, backfill.BACKFILL_ALERTS_SQL),
+    "detector_precision": (ground_truth.run_detector_precision, ground_truth.DETECTOR_PRECISION_SQL),
+    "tune_thresholds": (ground_truth.run_tune_thresholds, ground_truth.TUNE_THRESHOLDS_SQL),
 }
 
 ODD = ["all_detector_alerts", "multi_service_alerts", "flow_features_all_labels", "load_monitor_logs",
        "epoch_counts", "short_conn_share", "pr_curve", "roc_auc", "export_packet_summary", "ingest_conn_log",
-       "alert_epoch_timeline", "stream_all_detector_alerts", "orient_packets", "alert_host_rollup"]
+       "alert_epoch_timeline", "stream_all_detector_alerts", "orient_packets", "alert_host_rollup", "packets_to_flows",
+       "conn_packet_audit", "login_failures", "incident_report", "attack_groups", "backfill_alerts", "detector_precision",
+       "tune_thresholds"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
