@@ -5,7 +5,6 @@ import os
 import struct
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.builders import at, conns, packets
@@ -13,6 +12,7 @@ from trafficlens.operators.filters import FEATURES
 from trafficlens.plans import features as X
 from trafficlens.plans.alerts import all_detectors
 from trafficlens.plans.notices import to_notices, write_notice_log
+from trafficlens.plans.captures import capture_file_audit
 from trafficlens.sources import captures
 from trafficlens.sources import ingest as I
 from trafficlens.sources.captures import read_captures
@@ -109,9 +109,112 @@ def test_capture_decoding(spark):
     assert at(0).year == 2026 and F.lit(1) is not None
 
 
-def test_capture_frames_come_in_bounded_batches(monkeypatch):
-    monkeypatch.setattr(captures, "BATCH_FRAMES", 2)
-    content = _pcap([(i, _tcp_frame([10, 0, 0, 1], [10, 9, 9, 9], 5000, 443, 0x18, i)) for i in range(5)])
-    files = pd.DataFrame({"path": ["a.pcap"], "content": [content]})
-    got = [b["frame_no"].tolist() for b in captures._decode_files(iter([files]))]
-    assert got == [[1, 2], [3, 4], [5]]
+def _ipv6_frame(headers, code, rest):
+    """``headers`` are extension headers: (their own code, bytes without the code of the next one)."""
+    codes = [c for c, _ in headers] + [code]
+    body = b"".join(bytes([following]) + h for following, (_, h) in zip(codes[1:], headers)) + rest
+    ip = struct.pack("!IHBB", 6 << 28, len(body), codes[0], 64) + bytes(15) + b"\x01" + bytes(15) + b"\x02"
+    return bytes(12) + struct.pack("!H", 0x86DD) + ip + body
+
+
+def _walk(content, cut=None, name="a.pcap"):
+    size = cut or len(content) or 1
+    pieces = [content[i:i + size] for i in range(0, len(content), size)]
+    rows = [r for b in captures.walk_capture(name, len(content), iter(pieces)) for r in b.to_pylist()]
+    return rows[:-1], (rows[-1]["status"], rows[-1]["damaged_at"])
+
+
+def test_headers_behind_ipv6_extensions_and_in_cut_frames():
+    tcp = struct.pack("!HHIIBBHHH", 5000, 443, 0, 0, 5 << 4, 0x12, 1024, 0xBEEF, 0) + bytes(7)
+    options, fragment, last = bytes([1]) + bytes(14), bytes([0, 0, 1]) + bytes(4), bytes([0, 0, 8]) + bytes(4)
+    authentication = bytes([4]) + bytes(22)
+    frames = [_ipv6_frame([], 6, tcp), _ipv6_frame([(0, options), (51, authentication), (44, fragment)], 6, tcp),
+              _ipv6_frame([(44, last)], 6, tcp), _ipv6_frame([(60, options)], 58, tcp), _ipv6_frame([], 59, b""),
+              _tcp_frame([10, 0, 0, 1], [10, 9, 9, 9], 5000, 443, 0x18, 9)[:38], b"", bytes(13)]
+    rows, state = _walk(_pcap(list(enumerate(frames))))
+    got = [(r["proto"], r["src_ip"], r["src_port"], r["dst_port"], r["tcp_flags"], r["payload_len"], r["checksum"]) for r in rows]
+    assert got == [("TCP", "::1", 5000, 443, 0x12, 7, 0xBEEF), ("TCP", "::1", 5000, 443, 0x12, 7, 0xBEEF),
+                   ("TCP", "::1", None, None, None, 27, None), ("ICMP", "::1", None, None, None, 19, 443),
+                   ("OTHER", "::1", None, None, None, 0, None), ("TCP", "10.0.0.1", 5000, 443, None, 9, None),
+                   ("OTHER", None, None, None, None, 0, None), ("OTHER", None, None, None, None, 0, None)]
+    assert state == ("complete", None)
+
+
+def test_files_are_walked_in_bounded_pieces(monkeypatch):
+    content = _pcap([(i, _tcp_frame([10, 0, 0, 1], [10, 9, 9, 9], 5000, 443, 0x18, 50 * i)) for i in range(40)])
+    want = _walk(content)
+    assert len(want[0]) == 40 and want[1] == ("complete", None)
+    monkeypatch.setattr(captures, "HEAD_BYTES", 60)
+    for piece in (100, 333, 5000):
+        monkeypatch.setattr(captures, "PIECE_BYTES", piece)
+        assert _walk(content, 77) == want
+        # Damaged on purpose: cut off at any place, or with a length beyond the end.
+        starts = [24]
+        for i in range(40):
+            starts.append(starts[-1] + 70 + 50 * i)
+        for end in (24, 30, 39, 40, 94, len(content) - 1):
+            rows, state = _walk(content[:end], 50)
+            last = max(s for s in starts if s <= end)
+            assert rows == want[0][:starts.index(last)]
+            assert state == (("complete", None) if end == last else ("damaged", last))
+        broken = bytearray(content)
+        broken[24 + 8:24 + 12] = b"\xff" * 4
+        assert _walk(bytes(broken), 50) == ([], ("damaged", 24))
+    assert _walk(b"")[1] == _walk(content[:23])[1] == _walk(content[512:])[1] == ("unreadable", None)
+
+
+def test_damaged_files_do_not_end_a_load(spark):
+    folder = _tmp("pcap-mixed-")
+    content = _pcap([(i, _tcp_frame([10, 0, 0, 10], [10, 10, 10, 10], 2570, 443, 0x18, i)) for i in range(300)])
+    files = {"good": content, "cut": content[:-5], "newline": _pcap([(1, b"\n\n\n")]), "other": b"text\n" * 50}
+    for name, data in files.items():
+        with open(os.path.join(folder, f"{name}.pcap"), "wb") as fh:
+            fh.write(data)
+    decoded = captures.decode_captures(captures.read_capture_bytes(spark, folder)).cache()
+    found = {r.file.split("/")[-1].split(".")[0]: (r.status, r.damaged_at) for r in decoded.where("frame_no IS NULL").collect()}
+    assert found == {"good": ("complete", None), "cut": ("damaged", len(content) - 16 - 54 - 299), "newline": ("complete", None),
+                     "other": ("unreadable", None)}
+    assert captures.frame_table(decoded).count() == 300 + 299 + 1
+    assert read_captures(spark, folder, "good*").agg(F.sum("payload_len")).first()[0] == sum(range(300))
+
+
+def _plain_audit(content):
+    """Status, frames, TCP frames, first and last time and place of damage, frame by frame."""
+    try:
+        data = bytes.fromhex(content)
+    except ValueError:
+        data = b""
+    order = {b"\xa1\xb2\xc3\xd4": ">", b"\xd4\xc3\xb2\xa1": "<"}.get(data[:4])
+    if len(data) < 24 or not order:
+        return "unreadable", 0, 0, None, None, None
+    at, times, tcp = 24, [], 0
+    while at + 16 <= len(data):
+        seconds, micros, captured, _ = struct.unpack_from(order + "IIII", data, at)
+        if at + 16 + captured > len(data):
+            break
+        frame = data[at + 16:at + 16 + captured]
+        times.append(seconds * 1_000_000 + micros)
+        kind = frame[12:14]
+        if kind == b"\x08\x00" and len(frame) >= 34:
+            tcp += frame[23] == 6
+        elif kind == b"\x86\xdd" and len(frame) >= 54:
+            code, place = frame[20], 54
+            while code in (0, 43, 44, 51, 60, 135, 139, 140) and place + 2 <= len(frame):
+                step = 8 if code == 44 else (frame[place + 1] + 2) * 4 if code == 51 else (frame[place + 1] + 1) * 8
+                code, place = frame[place], place + step
+            tcp += code == 6
+        at += 16 + captured
+    damaged = at < len(data)
+    return ("damaged" if damaged else "complete", len(times), tcp, min(times, default=None), max(times, default=None),
+            at if damaged else None)
+
+
+def test_delivered_capture_files_match_a_plain_walk(spark, sf01, tmp_path):
+    files = I.read_table(spark, sf01, "capture_files")
+    extra = spark.createDataFrame([(-1, "odd", "A1B2C"), (-2, "none", ""), (-3, "letters", "zz" * 30)], files.schema)
+    audit = capture_file_audit(files.union(extra), str(tmp_path / "frames"))
+    us = [F.unix_micros(c).alias(c) for c in ("first_ts", "last_ts")]
+    got = {r.file_id: tuple(r)[1:] for r in audit.select("file_id", "status", "frames", "tcp_frames", *us, "damaged_at").collect()}
+    want = {r.file_id: _plain_audit(r.content) for r in files.union(extra).collect()}
+    assert got == want and {w[0] for w in want.values()} == {"complete", "damaged", "unreadable"}
+    assert spark.read.parquet(str(tmp_path / "frames")).count() == sum(w[1] for w in want.values())

@@ -58,6 +58,12 @@ CAPTURE_FRAMES = T.StructType([
     T.StructField("checksum", T.IntegerType()),
 ])
 
+CAPTURE_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 FLOW_RECORDS = T.StructType([
     T.StructField("flow_id", T.LongType()),
     T.StructField("capture_day", T.StringType()),
@@ -100,6 +106,7 @@ SCHEMAS = {
     "burst_packets": PACKET_LOG,
     "host_labels": HOST_LABELS,
     "capture_frames": CAPTURE_FRAMES,
+    "capture_files": CAPTURE_FILES,
     "flow_records": FLOW_RECORDS,
     "monitor_lines": MONITOR_LINES,
     "watched_services": WATCHED_SERVICES,
@@ -163,6 +170,11 @@ def read_capture_frames(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "capture_frames")
 
 
+def read_capture_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw capture files as delivered: ``content`` holds all bytes as pairs of hexadecimal digits."""
+    return read_table(spark, root, "capture_files")
+
+
 def read_flow_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_records")
 
