@@ -5,13 +5,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.builders import at, conns
+from tests.builders import at, conns, packets
 from trafficlens.plans import alerts as A
 from trafficlens.plans import detectors as D
 from trafficlens.streaming import detectors as S
 from trafficlens.streaming import ingest as SI
 from trafficlens.sources.ingest import CONN_TABLE_COLUMNS
 from trafficlens.sources.tables import stream_glob, table_path
+from trafficlens.streaming.packets import closed_epochs
 
 
 def _run(spark, source, base, metric="conn_count", threshold=10, files_per_batch=None):
@@ -61,6 +62,29 @@ def test_rows_for_a_reported_epoch_are_dropped(spark):
     assert [a[3] for a in dest] == [10]
 
 
+def test_late_packets_are_dropped_while_their_epoch_is_open(spark):
+    """Two hours of lateness keep the first epoch open throughout; rows are judged one by one, by earlier batches only."""
+    base = tempfile.mkdtemp(prefix="stream-late-packets-")
+    src = os.path.join(base, "src")
+    S.init_clock(spark, f"{base}/clock")
+
+    def run():
+        rows = S.packet_stream(spark, f"{src}/*", f"{base}/clock", 1)
+        S.start(rows, closed_epochs(S.packet_count_sink(base, 1), base, "2 hours"), f"{base}/checkpoint").awaitTermination()
+
+    # Hours behind: all of the first batch counts. Then 7500 s is the largest time, so rows before 300 s are late.
+    batches = [[0, 500, 7500], [299, 300, 301, 7500 + 7200], [7499, 7500, 7501], []]
+    other_port = [{"ts": at(9000), "resp_p": 80}]  # advances time all the same, but no further than the second batch
+    for i, times in enumerate(batches):
+        packets(spark, [{"ts": at(t)} for t in times] + (other_port if i == 2 else [])).coalesce(1).write.parquet(f"{src}/part{i}")
+        run()
+    S.close_input(spark, f"{base}/clock")
+    run()
+    dest = {r.window_start.timestamp() - at(0).timestamp(): r.n for r in S.read_alerts(spark, base, S.COUNT_COLUMNS).where(
+        "orientation = 'destination'").collect()}
+    assert dest == {0: 4, 7200: 3, 14400: 1}
+
+
 def test_stream_equals_batch_with_lower_thresholds(spark, sf01):
     eq = S.run_stream_equal_sized_alerts(spark, sf01, threshold=4)
     batch = [D.equal_sized(D.read_packet_log(spark, sf01), o, threshold=4).withColumn("orientation", F.lit(o))

@@ -1,9 +1,10 @@
 """The detectors as Structured Streaming queries.
 
-Each query reads a log folder as an unbounded stream, keeps per-host state
-per 10-minute epoch and reports an epoch once the watermark (the largest
-event time read, minus ``lateness``) has passed its end; rows later than
-that are dropped. State is reset between epochs, as the monitor does.
+Each query reads a log folder as an unbounded stream, keeps counts per host
+and 10-minute epoch and reports an epoch once the largest event time read,
+minus ``lateness``, has passed its end. Rows that lie further behind are
+dropped, also while their epoch is open. Connections are counted in Spark's
+streaming state, packets by :mod:`trafficlens.streaming.packets`.
 
 * Every row read advances event time: the service filter is applied above
   the watermark, written so that the optimizer cannot push it below.
@@ -20,12 +21,8 @@ that are dropped. State is reset between epochs, as the monitor does.
 
 :func:`run_stream_all_detector_alerts` runs all ten detectors from one
 stream per log: connections and short connections share one state, and
-packet counts and both size signals share one size-keyed histogram.
-
-For the size detectors the streaming state is the size histogram (exact
-counts per epoch, host and size); ranking and banding run in
-``foreachBatch`` on the histograms of the epochs that just closed, since
-all sizes of one epoch close in the same micro-batch.
+packet counts and both size signals share one size-keyed histogram. Sizes are
+ranked and banded when an epoch closes, as all its sizes close together.
 """
 
 from __future__ import annotations
@@ -45,6 +42,7 @@ from trafficlens.operators.sizes import best_band, size_bands, top_sizes
 from trafficlens.plans.alerts import ALERT_COLUMNS, ALL_DETECTORS_SQL, pad_alert_columns
 from trafficlens.plans.notices import to_notices, write_notice_log
 from trafficlens.session import run_dir
+from trafficlens.streaming.packets import closed_epochs
 from trafficlens.sources.tables import CONN_LOG, PACKET_LOG, stream_glob, table_path
 
 CLOCK = T.StructType([T.StructField("ts", T.TimestampType())])
@@ -93,36 +91,18 @@ def _kept(time_col: str, predicate: Column) -> Column:
 def count_epochs(rows: DataFrame, metric: str, *, lateness: str = LATENESS, port: int = config.SERVICE_PORT,
                  proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
                  max_us: int = config.SHORT_CONN_MAX_US) -> DataFrame:
-    """Streaming counts per orientation, host and closed epoch for ``conn_count``, ``short_conn`` or ``packet_count``."""
-    time_col = "ts" if metric == "packet_count" else "end_ts"
+    """Streaming counts per orientation, host and closed epoch for ``conn_count`` or ``short_conn``."""
     pred = service_traffic(port, proto)
     if metric == "short_conn":
         pred = pred & is_short(max_us)
-    kept = rows.withWatermark(time_col, lateness).filter(_kept(time_col, pred))
-    if metric != "packet_count":
-        kept = kept.dropDuplicates(["uid", time_col])
-    exploded = kept.select(time_col, F.explode(oriented(kept)).alias("o")).filter(F.col("o.host").isNotNull())
-    agg = exploded.groupBy(F.window(time_col, epoch).alias("w"), F.col("o.orientation").alias("orientation"),
+    kept = rows.withWatermark("end_ts", lateness).filter(_kept("end_ts", pred)).dropDuplicates(["uid", "end_ts"])
+    exploded = kept.select("end_ts", F.explode(oriented(kept)).alias("o")).filter(F.col("o.host").isNotNull())
+    agg = exploded.groupBy(F.window("end_ts", epoch).alias("w"), F.col("o.orientation").alias("orientation"),
                            F.col("o.host").alias("host")).agg(F.count(F.lit(1)).alias("n"))
     return agg.select("orientation", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "host", "n")
 
 
-def size_histograms(rows: DataFrame, *, lateness: str = LATENESS, port: int = config.SERVICE_PORT,
-                    proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
-                    full_len: int = config.FULL_PACKET_LEN) -> DataFrame:
-    """Streaming response-size histograms per orientation, host and closed epoch."""
-    pred = service_traffic(port, proto) & (F.col("is_orig") == F.lit(False)) & ~F.col("payload_len").isin(0, full_len)
-    kept = rows.withWatermark("ts", lateness).filter(_kept("ts", pred))
-    exploded = kept.select("ts", "payload_len", F.explode(oriented(kept)).alias("o")).filter(
-        F.col("o.host").isNotNull())
-    agg = exploded.groupBy(F.window("ts", epoch).alias("w"), F.col("o.orientation").alias("orientation"),
-                           F.col("o.host").alias("host"), F.col("payload_len").alias("size")).agg(
-        F.count(F.lit(1)).alias("n"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orientation",
-                      "host", "size", "n")
-
-
 def _detector(family: str) -> Column:
     return F.concat(F.lit(family + "_"), F.when(F.col("orientation") == "destination", "dest").otherwise("orig"))
 
@@ -141,9 +121,17 @@ def count_sink(family: str, out_dir: str, threshold: int = config.COUNT_THRESHOL
     return sink
 
 
+def packet_count_sink(out_dir: str, threshold: int = config.COUNT_THRESHOLD):
+    counts = count_sink("packet_count", out_dir, threshold)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts(batch.groupBy("orientation", "window_start", "window_end", "host").agg(F.sum("n").alias("n")), batch_id)
+    return sink
+
+
 def equal_sized_sink(out_dir: str, threshold: int = config.SIZE_THRESHOLD, k: int = config.TOP_SIZES):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_sizes(batch, k, min_count=threshold, group=GROUP)
+        ranked = top_sizes(batch.filter(F.col("size").isNotNull()), k, min_count=threshold, group=GROUP)
         _write_batch(ranked.select("orientation", "window_start", "window_end", "host", "size", "n", "epsilon"),
                      "equal_sized", out_dir, batch_id)
     return sink
@@ -151,7 +139,7 @@ def equal_sized_sink(out_dir: str, threshold: int = config.SIZE_THRESHOLD, k: in
 
 def similar_sized_sink(out_dir: str, threshold: int = config.SIZE_THRESHOLD, deviation: int = config.SIZE_DEVIATION):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        best = best_band(size_bands(batch, deviation, GROUP), threshold, GROUP)
+        best = best_band(size_bands(batch.filter(F.col("size").isNotNull()), deviation, GROUP), threshold, GROUP)
         _write_batch(best.select("orientation", "window_start", "window_end", "host", "size", "n", "n_sizes"),
                      "similar_sized", out_dir, batch_id)
     return sink
@@ -170,65 +158,70 @@ def read_alerts(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFr
     return spark.read.parquet(f"{out_dir}/alerts").select(*columns)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, job: str, build, sink_for, columns: list[str],
-            lateness: str) -> DataFrame:
-    """Run a detector stream over a stored table until its end, closing the last epochs."""
+def _replay(spark: SparkSession, job: str, start_query, columns: list[str]) -> DataFrame:
+    """Run a detector stream over a stored table until its end, closing the last epochs.
+
+    ``start_query`` starts it, given the run's folder and its clock.
+    """
     base = run_dir(spark, job)
     clock = f"{base}/clock"
     init_clock(spark, clock)
-    source = stream_glob(table_path(data_dir, table))
-    reader = conn_stream if table == "conn_log" else packet_stream
-    for closing in (False, True):
-        if closing:
-            close_input(spark, clock)
-        q = start(build(reader(spark, source, clock), lateness), sink_for(base), f"{base}/checkpoint")
-        q.awaitTermination()
+    start_query(base, clock).awaitTermination()
+    close_input(spark, clock)
+    start_query(base, clock).awaitTermination()
     return read_alerts(spark, base, columns)
 
 
+def _replay_conns(spark: SparkSession, data_dir: str, metric: str, lateness: str, threshold: int) -> DataFrame:
+    def start_query(base: str, clock: str) -> StreamingQuery:
+        rows = conn_stream(spark, stream_glob(table_path(data_dir, "conn_log")), clock)
+        return start(count_epochs(rows, metric, lateness=lateness), count_sink(metric, base, threshold), f"{base}/checkpoint")
+
+    return _replay(spark, f"stream_{metric}_alerts", start_query, COUNT_COLUMNS)
+
+
+def _replay_packets(spark: SparkSession, data_dir: str, family: str, sink_for, lateness: str, columns: list[str]) -> DataFrame:
+    def start_query(base: str, clock: str) -> StreamingQuery:
+        rows = packet_stream(spark, stream_glob(table_path(data_dir, "packet_log")), clock)
+        return start(rows, closed_epochs(sink_for(base), base, lateness), f"{base}/checkpoint")
+
+    return _replay(spark, f"stream_{family}_alerts", start_query, columns)
+
+
 COUNT_COLUMNS = ["orientation", "window_start", "window_end", "host", "n"]
 
 
 def run_stream_conn_count_alerts(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
                                  threshold: int = config.COUNT_THRESHOLD) -> DataFrame:
     """Connection-count alerts, both orientations, from conn_log read as a stream."""
-    return _replay(spark, data_dir, "conn_log", "stream_conn_count_alerts",
-                   lambda rows, late: count_epochs(rows, "conn_count", lateness=late),
-                   lambda out: count_sink("conn_count", out, threshold), COUNT_COLUMNS, lateness)
+    return _replay_conns(spark, data_dir, "conn_count", lateness, threshold)
 
 
 def run_stream_short_conn_alerts(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
                                  threshold: int = config.COUNT_THRESHOLD) -> DataFrame:
     """Short-connection alerts, both orientations, from conn_log read as a stream."""
-    return _replay(spark, data_dir, "conn_log", "stream_short_conn_alerts",
-                   lambda rows, late: count_epochs(rows, "short_conn", lateness=late),
-                   lambda out: count_sink("short_conn", out, threshold), COUNT_COLUMNS, lateness)
+    return _replay_conns(spark, data_dir, "short_conn", lateness, threshold)
 
 
 def run_stream_packet_count_alerts(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
                                    threshold: int = config.COUNT_THRESHOLD) -> DataFrame:
     """Packet-count alerts, both orientations, from packet_log read as a stream."""
-    return _replay(spark, data_dir, "packet_log", "stream_packet_count_alerts",
-                   lambda rows, late: count_epochs(rows, "packet_count", lateness=late),
-                   lambda out: count_sink("packet_count", out, threshold), COUNT_COLUMNS, lateness)
+    return _replay_packets(spark, data_dir, "packet_count", lambda out: packet_count_sink(out, threshold), lateness,
+                           COUNT_COLUMNS)
 
 
 def run_stream_equal_sized_alerts(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
                                   threshold: int = config.SIZE_THRESHOLD) -> DataFrame:
     """Equal-size response alerts, both orientations, from packet_log read as a stream."""
-    return _replay(spark, data_dir, "packet_log", "stream_equal_sized_alerts",
-                   lambda rows, late: size_histograms(rows, lateness=late),
-                   lambda out: equal_sized_sink(out, threshold),
-                   ["orientation", "window_start", "window_end", "host", "size", "n", "epsilon"], lateness)
+    return _replay_packets(spark, data_dir, "equal_sized", lambda out: equal_sized_sink(out, threshold), lateness,
+                           ["orientation", "window_start", "window_end", "host", "size", "n", "epsilon"])
 
 
 def run_stream_similar_sized_alerts(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
                                     threshold: int = config.SIZE_THRESHOLD) -> DataFrame:
     """Similar-size response alerts, both orientations, from packet_log read as a stream."""
-    return _replay(spark, data_dir, "packet_log", "stream_similar_sized_alerts",
-                   lambda rows, late: size_histograms(rows, lateness=late),
-                   lambda out: similar_sized_sink(out, threshold),
-                   ["orientation", "window_start", "window_end", "host", "size", "n", "n_sizes"], lateness)
+    return _replay_packets(spark, data_dir, "similar_sized", lambda out: similar_sized_sink(out, threshold), lateness,
+                           ["orientation", "window_start", "window_end", "host", "size", "n", "n_sizes"])
 
 
 def connection_epochs(rows: DataFrame, *, lateness: str = LATENESS, port: int = config.SERVICE_PORT,
@@ -246,25 +239,6 @@ def connection_epochs(rows: DataFrame, *, lateness: str = LATENESS, port: int =
                       "host", "conns", "short")
 
 
-def packet_epochs(rows: DataFrame, *, lateness: str = LATENESS, port: int = config.SERVICE_PORT,
-                  proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
-                  full_len: int = config.FULL_PACKET_LEN) -> DataFrame:
-    """Streaming packets per orientation, host, closed epoch and size key, in one state.
-
-    ``size`` is the payload length of an informative response and NULL for
-    every other packet, so the packet count of a host-epoch is the sum over
-    its size keys and the size histogram is its non-NULL part.
-    """
-    kept = rows.withWatermark("ts", lateness).filter(_kept("ts", service_traffic(port, proto)))
-    informative = F.coalesce(~F.col("is_orig") & ~F.col("payload_len").isin(0, full_len), F.lit(False))
-    exploded = kept.select("ts", F.when(informative, F.col("payload_len")).alias("size"),
-                           F.explode(oriented(kept)).alias("o")).filter(F.col("o.host").isNotNull())
-    agg = exploded.groupBy(F.window("ts", epoch).alias("w"), F.col("o.orientation").alias("orientation"),
-                           F.col("o.host").alias("host"), "size").agg(F.count(F.lit(1)).alias("n"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orientation",
-                      "host", "size", "n")
-
-
 def _write_alerts(alerts: DataFrame, out_dir: str, log: str, batch_id: int) -> None:
     alerts = alerts.persist()
     alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/log={log}/batch={batch_id}")
@@ -316,7 +290,7 @@ def run_stream_all_detector_alerts(spark: SparkSession, data_dir: str, lateness:
 
     The conn_log stream keeps one state (connections and short ones per
     host-epoch) for four detectors; the packet_log stream keeps one size-keyed
-    histogram for the other six. Both queries run side by side against one
+    histogram, in files, for the other six. Both queries run side by side against one
     clock, each with its own checkpoint.
     """
     base = run_dir(spark, "stream_all_detector_alerts")
@@ -330,8 +304,9 @@ def run_stream_all_detector_alerts(spark: SparkSession, data_dir: str, lateness:
         running = [
             start(connection_epochs(conn_stream(spark, conn_src, clock), lateness=lateness),
                   connection_sink(base, count_threshold), f"{base}/checkpoint/conn"),
-            start(packet_epochs(packet_stream(spark, pkt_src, clock), lateness=lateness),
-                  packet_sink(base, count_threshold, size_threshold), f"{base}/checkpoint/packet"),
+            start(packet_stream(spark, pkt_src, clock),
+                  closed_epochs(packet_sink(base, count_threshold, size_threshold), f"{base}/packets", lateness),
+                  f"{base}/checkpoint/packet"),
         ]
         for q in running:
             q.awaitTermination()
