@@ -20,6 +20,7 @@ from trafficlens.plans import (
     traffic_flows,
 )
 from trafficlens.sources import ingest, monitor_logs
+from trafficlens.streaming import captures as capture_streams
 from trafficlens.streaming import detectors as streams
 
 CASES = {
@@ -69,6 +70,7 @@ CASES = {
     "ingest_packet_log": (ingest.run_ingest_packet_log, ingest.INGEST_PACKET_LOG_SQL),
     "stream_packet_count_alerts": (streams.run_stream_packet_count_alerts, streams.STREAM_PACKET_COUNT_SQL),
     "stream_all_detector_alerts": (streams.run_stream_all_detector_alerts, streams.STREAM_ALL_DETECTORS_SQL),
+    "stream_captures_to_conns": (capture_streams.run_stream_captures_to_conns, capture_streams.STREAM_CAPTURES_TO_CONNS_SQL),
     "filter_label": (flow_filters.run_filter_label, flow_filters.FILTER_LABEL_SQL),
     "filter_short_flows": (flow_filters.run_filter_short_flows, flow_filters.FILTER_SHORT_FLOWS_SQL),
     "drop_any_nonfinite": (flow_filters.run_drop_any_nonfinite, flow_filters.DROP_ANY_NONFINITE_SQL),
@@ -87,7 +89,7 @@ ODD = ["all_detector_alerts", "multi_service_alerts", "flow_features_all_labels"
        "epoch_counts", "short_conn_share", "pr_curve", "roc_auc", "export_packet_summary", "ingest_conn_log",
        "alert_epoch_timeline", "stream_all_detector_alerts", "orient_packets", "alert_host_rollup", "packets_to_flows",
        "conn_packet_audit", "login_failures", "incident_report", "attack_groups", "backfill_alerts", "detector_precision",
-       "tune_thresholds"]
+       "tune_thresholds", "stream_captures_to_conns"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

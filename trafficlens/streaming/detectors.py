@@ -62,7 +62,7 @@ def close_input(spark: SparkSession, clock_dir: str, until: dt.datetime = END_OF
         f"{clock_dir}/tick={uuid.uuid4().hex}")
 
 
-def _with_clock(spark: SparkSession, data: DataFrame, clock_dir: str, time_col: str) -> DataFrame:
+def with_clock(spark: SparkSession, data: DataFrame, clock_dir: str, time_col: str) -> DataFrame:
     ticks = spark.readStream.schema(CLOCK).option("recursiveFileLookup", True).parquet(clock_dir)
     fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields if f.name != time_col]
     return data.unionByName(ticks.select(F.col("ts").alias(time_col), *fill))
@@ -72,14 +72,14 @@ def conn_stream(spark: SparkSession, source: str, clock_dir: str, files_per_batc
     reader = spark.readStream.schema(CONN_LOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_clock(spark, reader.parquet(source), clock_dir, "end_ts")
+    return with_clock(spark, reader.parquet(source), clock_dir, "end_ts")
 
 
 def packet_stream(spark: SparkSession, source: str, clock_dir: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(PACKET_LOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_clock(spark, reader.parquet(source), clock_dir, "ts")
+    return with_clock(spark, reader.parquet(source), clock_dir, "ts")
 
 
 def _kept(time_col: str, predicate: Column) -> Column:
