@@ -50,7 +50,10 @@ def _sides(rotated: np.ndarray) -> np.ndarray:
 
 def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``k`` nearest rows for each query among those its probes reach: query ids, row ids and scores."""
+    """The ``k`` nearest rows for each query among those its probes reach: query ids, row ids and scores.
+
+    If the probes reach no more than ``k`` rows, all are looked at, so fewer come back only where there are no more.
+    """
     order = np.argsort(ids, kind="stable")
     ids, rows = ids[order], rows[order]
     reached = []
@@ -68,6 +71,8 @@ def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
         for members, probes in reached:
             for cell in probes[q]:
                 near[members[cell]] = True
+        if near.sum() <= k:  # too few to choose from: look at the whole block
+            near[:] = True
         near &= ids != query_ids[q]
         at = np.flatnonzero(near)
         rough = rows[at] @ queries[q]
