@@ -35,7 +35,8 @@ MANTISSA_BITS = 10
 MISSED = 1e-7  # highest chance that no band finds a pair at the threshold
 CHANCE = 0.1699 * 2.0**-MANTISSA_BITS  # share of unequal registers that agree by chance, for sets of like size
 FEW = 16  # members up to which a band value is searched as pairs
-BLOCK = 500
+BLOCK, BLOCK_SHINGLES = 500, 1 << 21
+SLICE = 4096  # shingles that are compared at a time
 _EDGES = np.array([(i << 64) // REGISTERS for i in range(REGISTERS)], dtype=np.uint64)
 # For every register, the rank at which it would take the value of each one: its own comes first.
 _BORROWING = mix(np.arange(REGISTERS**2, dtype=np.uint64) + np.uint64(1)).reshape(REGISTERS, REGISTERS)
@@ -139,11 +140,15 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     """Links between sets, by place, that connect all that are connected; at most one less than there are sets."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = times[column] > 1
-    _, column = np.unique(column[common], return_inverse=True)
-    held = np.zeros((len(sets), column.max(initial=-1) + 1), np.float32)
-    held[owner[common], column] = 1
-    shared, n = held @ held.T, np.array([len(s) for s in sets])
+    common = np.flatnonzero(times[column] > 1)
+    common = common[np.argsort(column[common], kind="stable")]
+    owner, (_, column) = owner[common], np.unique(column[common], return_inverse=True)
+    shared, n = np.zeros((len(sets), len(sets))), np.array([len(s) for s in sets])
+    for low in range(0, column.max(initial=-1) + 1, SLICE):
+        here = slice(*np.searchsorted(column, [low, low + SLICE]))
+        held = np.zeros((len(sets), SLICE), np.float32)
+        held[owner[here], column[here] - low] = 1
+        shared += held @ held.T
     linked = 100 * shared >= percent * (n[:, None] + n - shared)
     left, links = np.ones(len(sets), bool), []
     for start in range(len(sets)):
@@ -159,13 +164,16 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 
 def _linked_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within band values of many members, each pair of blocks of members in a task of its own."""
+    """Links within band values of many members, each pair of blocks of members in a task of its own.
+
+    Blocks are bounded by their members and by the size of their shingle sets.
+    """
     def search(rows: pa.Table) -> pa.Table:
         links = spanning_links(list(_sets(rows["text"], size)), percent)
         units = rows["unit"]
         return pa.table({name: units.take(pa.array([x[i] for x in links], pa.int64())) for i, name in enumerate("ab")})
 
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("volume") / BLOCK_SHINGLES)).cast("int")
     own, other = F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int"), F.col("other")
     dealt = members.withColumn("blocks", blocks).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -197,9 +205,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     units = store(described.join(chosen, ["id", *sets], "left_semi").dropDuplicates(["id", *sets])
                   .withColumnRenamed("id", "unit"), "near_duplicate_units")
 
-    bands = units.select("unit", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = store(bands.join(shared, "band"), "near_duplicate_bands")
+    bands = units.select("unit", "n_shingles", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("volume")).where("members > 1")
+    members = store(bands.drop("n_shingles").join(shared, "band"), "near_duplicate_bands")
     # Only texts that share a band value are ever compared, so all others are left behind here, once.
     texts = store(docs.join(members.select(F.col("unit").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]),
                   "near_duplicate_texts")
@@ -212,7 +220,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Band values whose members lie in one component have no more links to offer.
     placed = members.join(components.withColumnRenamed("node", "unit"), "unit", "left").select(
-        "band", "unit", "members", F.coalesce("component", "unit").alias("component"))
+        "band", "unit", "members", "volume", F.coalesce("component", "unit").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     rest = store(placed.join(mixed, "band", "left_semi"), "near_duplicate_bands")
     if not rest.isEmpty():
