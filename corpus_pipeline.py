@@ -22,26 +22,37 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
+    """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
+
+    Rows that repeat an id are one document and share its fate. A row without an id stays.
+    """
     found = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
     return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
-    found = secret_scan.scan_versions(docs, run_dir(spark, "secret_ledger"))
+    """All documents, with a mark in place of every secret; ``n_chars`` follows the text where it changed."""
+    # All other columns travel as one, so their names clash with none of the scan's.
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    found = secret_scan.scan_versions(docs.select("text", rest.alias("rest")), run_dir(spark, "secret_ledger"))
     leaky = F.size("spans") > 0
-    clean = found.withColumn("text", F.when(leaky, secret_scan.redact(F.col("text"))).otherwise(F.col("text")))
-    length = F.when(leaky, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", length).select(docs.columns)
+    clean = found.select("rest", leaky.alias("leaky"),
+                         F.when(leaky, secret_scan.redact(F.col("text"))).otherwise(F.col("text")).alias("text"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("leaky"), F.length("text")).otherwise(F.col("rest.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: not at all, once or twice."""
+    """Each document as often as the mix of sources takes it: not at all, once or twice.
+
+    Rows that repeat an id all get the largest number of copies given to one of them. A row without an id stays once.
+    """
     mixed = mixing.mix_sources(docs).where("copies != 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(mixed, "doc_id", "left")
     times = F.coalesce("copies", F.lit(1)).cast("int")
-    return docs.join(mixed, "doc_id", "left").withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))).select(
-        docs.columns)
+    return rows.select(F.explode(F.array_repeat("row", times)).alias("row")).select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

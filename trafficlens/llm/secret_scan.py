@@ -37,8 +37,8 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", r"[0-9a-f]+", 0, 24),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    Rule("hex", r"[0-9a-f]{24,}", 0, 24),
     # Header of a private key file, and tokens whose issuers give them a fixed prefix.
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", 0, 1, base=False),
     Rule("prefixed_token", r"\b(?:gh[opsur]_[A-Za-z0-9]+|xox[abprs]-[A-Za-z0-9-]+)", 0, 20, base=False),
@@ -74,8 +74,8 @@ def scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     none = F.array().cast("array<struct<place:int,nth:int,before:int,length:int,counts:boolean>>")
     names = _names(rules)
     due = [~F.array_contains("seen", name) for name in names]
-    # Long runs of hexadecimal digits are rare, runs of any length are not: a quick test spares most texts the list.
-    hits = [F.when(d & F.col("text").rlike(_quick(r)), _scan(F.col("text"), r, i)).otherwise(none)
+    # Most texts hold no secret: a quick test spares them the lists.
+    hits = [F.when(d & F.col("text").rlike(r.pattern), _scan(F.col("text"), r, i)).otherwise(none)
             for i, (r, d) in enumerate(zip(rules, due, strict=True))]
     applied = F.array_compact(F.array(*[F.when(d, F.lit(n)) for n, d in zip(names, due, strict=True)]))
     each = blobs.select("blob", applied.alias("rules"), F.explode_outer(F.concat(*hits)).alias("hit"))
@@ -90,11 +90,6 @@ def scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                                     F.sort_array(F.collect_list(F.when(F.col("hit.counts"), span))).alias("spans"))
 
 
-def _quick(rule: Rule) -> str:
-    """A pattern that every text with a counting match has, found without listing short matches."""
-    return rule.pattern.removesuffix("+") + f"{{{rule.least},}}" if rule.pattern == r"[0-9a-f]+" else rule.pattern
-
-
 def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text",
                   rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``spans`` to every row of ``versions``: all secrets in its text, by position.
@@ -135,7 +130,7 @@ def redact(text: Column, rules: Sequence[Rule] = RULES, mark: str = "[SECRET]")
         values = F.regexp_extract_all(rest, F.lit(rule.pattern), F.lit(rule.group))
         kept = F.zip_with(matches, values, lambda m, v: F.when(F.length(v) >= rule.least, F.lit(mark)).otherwise(m))
         parts = F.zip_with(F.split(rest, rule.pattern), kept, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-        return F.when(rest.rlike(_quick(rule)), F.array_join(parts, "")).otherwise(rest)
+        return F.when(rest.rlike(rule.pattern), F.array_join(parts, "")).otherwise(rest)
 
     for rule in rules:
         text = let(text, lambda rest: without(rest, rule))
