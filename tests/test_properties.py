@@ -1,5 +1,5 @@
 """Laws of the detectors on generated traffic: subset relations, monotone thresholds,
-independence from row order and partitioning, and exact bounds of the approximate counts."""
+independence from row order and partitioning, and exact size counts."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -58,20 +58,16 @@ def test_short_hosts_within_connection_hosts(spark, hosts):
 
 
 @SETTINGS
-@given(rows=packet_rows, counters=st.integers(1, 4))
-def test_approximate_counts_bound_the_truth(spark, rows, counters):
+@given(rows=packet_rows)
+def test_size_counts_are_exact(spark, rows):
     df = _packets(spark, rows).repartition(2)
-    approx = D.equal_sized_approx(df, threshold=1, counters=counters)
+    found = D.equal_sized(df, threshold=1)
     hist = size_histogram(size_candidates(df), "resp_h").withColumnRenamed("n", "c")
-    total = hist.groupBy("window_start", "host").agg(F.sum("c").alias("total"))
-    j = approx.join(hist, ["window_start", "window_end", "host", "size"], "left").join(total, ["window_start", "host"])
-    c = F.coalesce("c", F.lit(0))
-    bad = j.filter((F.col("n") < c) | (F.col("n") - F.col("epsilon") > c)
-                   | (F.col("epsilon") > F.col("total") / (counters + 1)))
-    assert bad.count() == 0
+    j = found.join(hist, ["window_start", "window_end", "host", "size"], "left")
+    assert j.filter(~F.col("n").eqNullSafe(F.col("c")) | (F.col("epsilon") != 0)).count() == 0
 
 
-def test_few_counters_lose_no_size(spark):
+def test_no_size_is_lost(spark):
     df = _packets(spark, [(HOSTS[0], HOSTS[1], 0, size, False) for size in (300, 300, 300, 700, 700, 1430)])
-    got = D.equal_sized_approx(df, threshold=1, counters=1).collect()
+    got = D.equal_sized(df, threshold=1).collect()
     assert sorted((r["size"], r.n, r.epsilon) for r in got) == [(300, 3, 0), (700, 2, 0), (1430, 1, 0)]

@@ -93,33 +93,15 @@ def similar_sized_from_histogram(hist: DataFrame, threshold: int = config.SIZE_T
     return best_band(size_bands(hist, deviation), threshold).select(*SIMILAR_COLUMNS)
 
 
-def equal_sized_approx(packets: DataFrame, orientation: str = "destination", *, port: int = config.SERVICE_PORT,
-                       proto: str = config.SERVICE_PROTO, epoch: str = config.EPOCH,
-                       threshold: int = config.SIZE_THRESHOLD, k: int = config.TOP_SIZES,
-                       full_len: int = config.FULL_PACKET_LEN, counters: int = 100) -> DataFrame:
-    """Equal-size alerts with each count's error bound.
-
-    ``counters = m`` allows a bound of up to 1/(m+1) of the host-epoch's
-    packets. Counts are exact, so the bound is 0 for any ``m``. A size is
-    reported when its count reaches the threshold, at most ``k`` per host
-    and epoch.
-    """
-    from trafficlens.functions import epoch_bounds
-    from trafficlens.operators.frequent import frequent_sizes
-
-    key = _key(orientation)
-    rows = size_candidates(packets, port, proto, full_len).filter(F.col(key).isNotNull() & F.col("ts").isNotNull())
-    start, end = epoch_bounds("ts", epoch)
-    rows = rows.select(start.alias("window_start"), end.alias("window_end"), F.col(key).alias("host"),
-                       F.col("payload_len").alias("size"))
-    sizes = frequent_sizes(rows)
-    return top_sizes(sizes, k, min_count=threshold).select(*EQUAL_COLUMNS)
-
-
 def run_equal_sized_approx(spark: SparkSession, data_dir: str, orientation: str = "destination",
                            **params) -> DataFrame:
-    """Equal-size alerts, reporting error bounds."""
-    return equal_sized_approx(read_packet_log(spark, data_dir), orientation, **params)
+    """Equal-size alerts with the error bound of each count.
+
+    What is kept of a host's epoch is one number for each payload size, of which
+    there are at most about 65 thousand whatever the traffic. So counts need
+    no sketch to fit in memory: they are exact, and the bound is 0.
+    """
+    return equal_sized(read_packet_log(spark, data_dir), orientation, **params)
 
 
 DETECTORS = {

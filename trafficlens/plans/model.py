@@ -181,7 +181,9 @@ def run_split_train_test(spark: SparkSession, data_dir: str, seed: int = config.
 
 def run_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with NULLs filled by training-set means, for training and holdout rows."""
-    feats = split_train_test(flow_features_all_labels(read_flow_records(spark, data_dir)))
+    ensure_checkpoint_dir(spark)
+    # Read for the means and for the result.
+    feats = split_train_test(flow_features_all_labels(read_flow_records(spark, data_dir))).checkpoint()
     model = MeanImputer(inputCols=FEATURES).fit(feats.filter(~F.col("holdout")))
     return model.transform(feats).select("flow_id", *FEATURES)
 
@@ -288,23 +290,22 @@ def run_refit_model(spark: SparkSession, data_dir: str, days: Sequence[str] = ("
     return scored(model, rows, ("flow_id", F.col("is_attack").cast("int").alias("is_attack")))
 
 
-def cross_dataset_eval(train_flows: DataFrame, test_flows: DataFrame, clean: bool = False,
+def cross_dataset_eval(train: DataFrame, test: DataFrame, clean: bool = False,
                        model_dir: str | None = None, curves_dir: str | None = None,
                        **forest) -> DataFrame:
-    """Fit on one capture's flows, score another's, and report PR and ROC areas.
+    """Fit on one capture's features, score another's, and report PR and ROC areas.
 
-    Features are built separately for each set; test rows are imputed
-    with the training means. With ``clean``, rows where no feature is
-    finite are dropped from both sets first.
+    Both sets are the stored result of :func:`flow_features_all_labels`, each
+    built over its own flows; test rows are imputed with the training means.
+    With ``clean``, rows where no feature is finite are dropped from both
+    sets first.
     """
     from trafficlens.operators.filters import drop_all_nonfinite
     from trafficlens.plans.evaluation import pr_area, pr_points, roc_area, roc_points, score_counts
 
-    train = with_label_value(flow_features_all_labels(train_flows))
-    test = with_label_value(flow_features_all_labels(test_flows))
+    train, test = with_label_value(train), with_label_value(test)
     if clean:
         train, test = drop_all_nonfinite(train, FEATURES), drop_all_nonfinite(test, FEATURES)
-    train, test = spread(train), test.checkpoint()
     pipeline = forest_pipeline(**forest)
     model = pipeline.fit(train)
     if model_dir:
@@ -325,12 +326,9 @@ def cross_dataset_eval(train_flows: DataFrame, test_flows: DataFrame, clean: boo
 def run_cross_dataset_eval(spark: SparkSession, data_dir: str, train_days: Sequence[str] = ("thu",),
                            test_days: Sequence[str] = ("fri",), **forest) -> DataFrame:
     """Train on some capture days, test on others; areas before and after dropping non-finite rows."""
-    ensure_checkpoint_dir(spark)
-    flows = read_flow_records(spark, data_dir)
-    tr = flows.filter(F.col("capture_day").isin(list(train_days)))
-    te = flows.filter(F.col("capture_day").isin(list(test_days)))
+    train, test = (_flow_table(spark, data_dir, days) for days in (train_days, test_days))
     base = run_dir(spark, "cross_dataset_eval")
-    rows = [cross_dataset_eval(tr, te, clean, f"{base}/{v}/model", f"{base}/{v}/curves", **forest)
+    rows = [cross_dataset_eval(train, test, clean, f"{base}/{v}/model", f"{base}/{v}/curves", **forest)
             for v, clean in (("raw", False), ("clean", True))]
     out = f"{base}/summary"
     rows[0].unionByName(rows[1]).write.mode("overwrite").parquet(out)
