@@ -27,7 +27,7 @@ from trafficlens.operators.filters import filter_service
 from trafficlens.plans.alerts import ORIENTED, packet_stats
 
 PROGRESS = "latest long, open array<struct<epoch: long, batches: array<long>>>"
-STATS = "window_start timestamp, window_end timestamp, orientation string, host string, size long, n long"
+STATS = "window_start timestamp, window_end timestamp, orientation string, host string, size long, n long, epoch long"
 
 
 def closed_epochs(sink: Callable[[DataFrame, int], None], out_dir: str, lateness: str, *, port: int = config.SERVICE_PORT,
@@ -52,17 +52,17 @@ def closed_epochs(sink: Callable[[DataFrame, int], None], out_dir: str, lateness
         us = F.unix_micros("ts")
         rows = batch.where(us >= latest - late) if latest is not None else batch
         stats = packet_stats(filter_service(rows, port, proto), epoch=epoch)
-        stats.withColumn("epoch", F.unix_micros("window_start")).write.mode("overwrite").partitionBy("epoch").parquet(counts(batch_id))
+        stats.withColumn("epoch", F.unix_micros("window_start")).write.mode("overwrite").parquet(counts(batch_id))
         # Every row advances time, of any service and also a dropped one. This reads nothing but the times.
         latest = max((t for t in (latest, batch.agg(F.max(us)).first()[0]) if t is not None), default=None)
 
         parts = {e.epoch: list(e.batches) for e in before.open} if before else {}
-        stored = spark.read.schema(f"{STATS}, epoch long").parquet(counts(batch_id))
-        for row in stored.select("epoch").distinct().collect():
+        for row in spark.read.schema("epoch long").parquet(counts(batch_id)).distinct().collect():
             parts.setdefault(row.epoch, []).append(batch_id)
-        done = {e for e in parts if latest is not None and e + length <= latest - late}
-        paths = [f"{counts(b)}/epoch={e}" for e in done for b in parts[e]]
+        done = [e for e in parts if latest is not None and e + length <= latest - late]
+        paths = sorted({counts(b) for e in done for b in parts[e]})
         closed = spark.read.schema(STATS).parquet(*paths) if paths else spark.createDataFrame([], STATS)
+        closed = closed.where(F.col("epoch").isin(done))
         sink(closed.groupBy(*ORIENTED, "size").agg(F.sum("n").alias("n")), batch_id)
         still_open = [(e, batches) for e, batches in parts.items() if e not in done]
         spark.createDataFrame([(latest, still_open)], PROGRESS).coalesce(1).write.mode("overwrite").parquet(progress(batch_id))
