@@ -8,15 +8,13 @@ originator is the sender of the session's first frame, or its receiver
 when that frame is a SYN-ACK.
 
 A window over whole endpoint pairs would put one long, busy connection in
-one task. Instead each pair's frames are cut into time chunks: "previous
-frame" windows run per (pair, chunk); a small per-chunk summary (first
-and last frame, sessions started inside) is stitched in chunk order per
-pair to find the previous chunk's last frame and each chunk's session
-offset; the summary is joined back. A session's first frame is a
-partial-aggregate ``min_by`` per session, so a hot session does not
-concentrate in one task either. The frames are checkpointed after each
-window step, since each step's result is read twice (aggregate and join):
-the capture is scanned once and lineage stays short.
+one task. Instead each pair's frames are cut into short time chunks, and
+each chunk into parts wherever a session starts inside it. Frames are
+written once, with the number of their part. All else is worked out on the
+parts: the last frame of the previous chunk tells whether a chunk's first
+part goes on with a session, sessions are numbered over the chunks, and the
+earliest part of a session names its originator. One join then brings the
+result back to the frames.
 """
 
 from __future__ import annotations
@@ -42,60 +40,58 @@ def tcp_frames(frames: DataFrame) -> DataFrame:
                          & F.col("tcp_flags").isNotNull())
 
 
-def orient_packets(frames: DataFrame, idle: str = "5 minutes", chunk: str = "10 minutes") -> DataFrame:
-    """One row per kept TCP frame with its session, originator, responder and direction."""
+def orient_packets(frames: DataFrame, idle: str = "5 minutes", chunk: str = "1 minute") -> DataFrame:
+    """One row per kept TCP frame with its session, originator, responder and direction.
+
+    ``chunk`` bounds how much of a busy pair one task sorts; the result does not depend on it.
+    """
     ensure_checkpoint_dir(frames.sparkSession)
     idle_us, chunk_us = interval_micros(idle), interval_micros(chunk)
-    a = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
-    b = F.struct(F.col("dst_ip").alias("ip"), F.col("dst_port").alias("port"))
-    f = tcp_frames(frames).select(
-        "file", "frame_no", "ts", "src_ip", "src_port", "dst_ip", "dst_port", "tcp_flags", "payload_len",
-        F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"), F.unix_micros("ts").alias("us"),
-        (_flag("tcp_flags", SYN) & ~_flag("tcp_flags", ACK)).alias("bare"))
-    f = f.select("*", F.col("lo.ip").alias("lo_ip"), F.col("lo.port").alias("lo_port"),
-                 F.col("hi.ip").alias("hi_ip"), F.col("hi.port").alias("hi_port"),
-                 F.floor(F.col("us") / F.lit(chunk_us)).alias("chunk")).drop("lo", "hi")
-    order = [F.col("us"), F.col("file"), F.col("frame_no")]
-    w = Window.partitionBy(*PAIR, "chunk").orderBy(*order)
-
-    def starts(prev_us, prev_bare, us, bare):
-        return prev_us.isNull() | (us - prev_us > F.lit(idle_us)) | (bare & ~F.coalesce(prev_bare, F.lit(False)))
-
-    f = f.withColumn("_prev_us", F.lag("us").over(w)).withColumn("_prev_bare", F.lag("bare").over(w))
-    inner = F.col("_prev_us").isNotNull() & starts(F.col("_prev_us"), F.col("_prev_bare"), F.col("us"),
-                                                   F.col("bare"))
-    # Both the chunk summary and its join read the windowed frames; materialise them once.
-    f = f.withColumn("_inner_new", inner).checkpoint()
-    key = F.struct(*order)
-    chunks = f.groupBy(*PAIR, "chunk").agg(
-        F.min_by(F.struct("us", "bare"), key).alias("first"),
-        F.max_by(F.struct("us", "bare"), key).alias("last"),
-        F.count_if("_inner_new").alias("inner"))
-    wc = Window.partitionBy(*PAIR).orderBy("chunk")
-    chunks = chunks.withColumn("_prev_last", F.lag("last").over(wc))
-    first_new = starts(F.col("_prev_last.us"), F.col("_prev_last.bare"), F.col("first.us"), F.col("first.bare"))
-    chunks = chunks.withColumn("first_new", first_new.cast("int"))
-    chunks = chunks.withColumn("opened", F.col("inner") + F.col("first_new"))
-    chunks = chunks.withColumn("offset", F.coalesce(
-        F.sum("opened").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    f = f.join(chunks.select(*PAIR, "chunk", "first_new", "offset"), [*PAIR, "chunk"])
-    new = F.when(F.col("_prev_us").isNull(), F.col("first_new")).otherwise(F.col("_inner_new").cast("int"))
-    f = f.withColumn("_new", new)
-    f = f.withColumn("session_no", F.col("offset") + F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0))).checkpoint()
-    first = f.groupBy(*PAIR, "session_no").agg(
-        F.min_by(F.struct("src_ip", "src_port", "dst_ip", "dst_port", "tcp_flags"), key).alias("h"))
-    synack = _flag("h.tcp_flags", SYN) & _flag("h.tcp_flags", ACK)
-    first = first.select(*PAIR, "session_no",
-                         F.when(synack, F.col("h.dst_ip")).otherwise(F.col("h.src_ip")).alias("orig_h"),
-                         F.when(synack, F.col("h.dst_port")).otherwise(F.col("h.src_port")).alias("orig_p"),
-                         F.when(synack, F.col("h.src_ip")).otherwise(F.col("h.dst_ip")).alias("resp_h"),
-                         F.when(synack, F.col("h.src_port")).otherwise(F.col("h.dst_port")).alias("resp_p"))
-    out = f.join(first, [*PAIR, "session_no"])
-    session = F.concat_ws("|", *[F.col(c) for c in PAIR], F.col("session_no"))
-    is_orig = (F.col("src_ip") == F.col("orig_h")) & (F.col("src_port") == F.col("orig_p"))
-    return out.select("file", "frame_no", session.alias("session"), "ts", "orig_h", "orig_p", "resp_h", "resp_p",
-                      is_orig.alias("is_orig"), F.col("tcp_flags").alias("flags"), "payload_len")
+
+    def starts(prev, this):
+        return prev.isNull() | (this["us"] - prev["us"] > idle_us) | (this["bare"] & ~prev["bare"])
+
+    src = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
+    dst = F.struct(F.col("dst_ip").alias("ip"), F.col("dst_port").alias("port"))
+    lo, hi = F.least(src, dst), F.greatest(src, dst)
+    us, syn, ack = F.unix_micros("ts"), _flag("tcp_flags", SYN), _flag("tcp_flags", ACK)
+    kept = tcp_frames(frames).select(
+        "file", "frame_no", "ts", "tcp_flags", "payload_len", (src == lo).alias("from_lo"),
+        lo["ip"].alias("lo_ip"), lo["port"].alias("lo_port"), hi["ip"].alias("hi_ip"), hi["port"].alias("hi_port"),
+        F.floor(us / F.lit(chunk_us)).alias("chunk"), F.struct(us.alias("us"), (syn & ~ack).alias("bare")).alias("at"))
+
+    in_order = Window.partitionBy(*PAIR, "chunk").orderBy("ts", "file", "frame_no")
+    before = F.lag("at").over(in_order)
+    cut = (before.isNotNull() & starts(before, F.col("at"))).cast("long")
+    kept = kept.withColumn("cut", cut).withColumn(
+        "part", F.sum("cut").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("cut").checkpoint()
+
+    # The sender of a session's first frame opened it, unless that frame is an answer.
+    opened_by_lo = F.col("from_lo") != (_flag("tcp_flags", SYN) & _flag("tcp_flags", ACK))
+    place = F.struct("ts", "file", "frame_no")
+    parts = kept.groupBy(*PAIR, "chunk", "part").agg(
+        F.min_by("at", place).alias("first"), F.max_by("at", place).alias("last"),
+        F.min_by(opened_by_lo, place).alias("by_lo")).checkpoint()
+    over_time = Window.partitionBy(*PAIR).orderBy("chunk")
+    chunks = parts.groupBy(*PAIR, "chunk").agg(
+        F.min_by("first", "part").alias("first"), F.max_by("last", "part").alias("last"), F.max("part").alias("cuts"))
+    chunks = chunks.withColumn("opens", starts(F.lag("last").over(over_time), F.col("first")).cast("long"))
+    # Number of the session that a chunk's first part belongs to.
+    number = F.sum(F.col("opens") + F.col("cuts")).over(over_time.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cuts")
+    placed = parts.join(chunks.select(*PAIR, "chunk", number.alias("number")), [*PAIR, "chunk"]).select(
+        *PAIR, "chunk", "part", "by_lo", (F.col("number") + F.col("part")).alias("session_no"))
+    openers = placed.groupBy(*PAIR, "session_no").agg(F.min_by("by_lo", "chunk").alias("by_lo"))
+    placed = placed.drop("by_lo").join(openers, [*PAIR, "session_no"])
+
+    def end(of_opener: bool, field: str):
+        return F.when(F.col("by_lo") == of_opener, F.col(f"lo_{field}")).otherwise(F.col(f"hi_{field}"))
+
+    one_end = (F.col("lo_ip") == F.col("hi_ip")) & (F.col("lo_port") == F.col("hi_port"))
+    return kept.join(placed, [*PAIR, "chunk", "part"]).select(
+        "file", "frame_no", F.concat_ws("|", *PAIR, "session_no").alias("session"), "ts",
+        end(True, "ip").alias("orig_h"), end(True, "port").alias("orig_p"),
+        end(False, "ip").alias("resp_h"), end(False, "port").alias("resp_p"),
+        ((F.col("from_lo") == F.col("by_lo")) | one_end).alias("is_orig"), F.col("tcp_flags").alias("flags"), "payload_len")
 
 
 def rollup_conns(packets: DataFrame) -> DataFrame:
