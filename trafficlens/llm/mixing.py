@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.tables import read_table, store
+from trafficlens.llm.tables import passing_tables, read_table, store
 from trafficlens.llm.texts import with_word_counts
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     cells = store(buckets.groupBy("source", "size").agg(F.sum("in_bucket").alias("n")), "mix_cells")
     targets = store(source_targets(cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")),
                                    weights, share), "mix_targets")
-    tilts = solve_tilts(cells, targets)
+    with passing_tables(docs.sparkSession):
+        tilts = store(solve_tilts(cells, targets), "mix_tilts", keep=True)
     t, c, s = tilts.alias("t"), cells.alias("c"), targets.alias("s")
     full = F.col("s.target") >= MOST_COPIES * F.col("s.source_size")
     rates = (c.join(t, F.col("c.source").eqNullSafe(F.col("t.source")))

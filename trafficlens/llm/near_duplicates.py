@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.components import connected_components
-from trafficlens.llm.tables import read_table, store
+from trafficlens.llm.tables import passing_tables, read_table, store
 from trafficlens.llm.texts import LOWER, byte_chunks, find_words, hash_spans, mix, shingles
 
 REGISTERS = 240
@@ -36,6 +36,7 @@ MISSED = 1e-7  # highest chance that no band finds a pair at the threshold
 CHANCE = 0.1699 * 2.0**-MANTISSA_BITS  # share of unequal registers that agree by chance, for sets of like size
 FEW = 16  # members up to which a band value is searched as pairs
 BLOCK, BLOCK_SHINGLES = 500, 1 << 21
+SETS = ["n_shingles", "high", "low"]  # size and fingerprint of a shingle set: equal for equal sets
 SLICE = 4096  # shingles that are compared at a time
 _EDGES = np.array([(i << 64) // REGISTERS for i in range(REGISTERS)], dtype=np.uint64)
 # For every register, the rank at which it would take the value of each one: its own comes first.
@@ -184,25 +185,10 @@ def _linked_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int
     return found.distinct()
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """Component of near-duplicates for every document; one row for each input row.
-
-    Texts are linked if their sets of ``shingle`` lower-cased words (A to Z)
-    share ``percent`` of their union. Returns the id, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links) and ``kept``
-    (whether that is the document's own). Null, empty and blank texts link
-    with nothing. Rows that repeat an id count as one document in links. A
-    row without id is kept and has no component.
-    """
-    similarity = percent / 100
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = store(_describe(docs, shingle, band_width(similarity)), "near_duplicate_sets")
-    sets = ["n_shingles", "high", "low"]
-    groups = store(described.where("n_shingles > 0 and id is not null").groupBy(*sets).agg(F.min("id").alias("unit")),
-                   "near_duplicate_units")
-    chosen = groups.select(F.col("unit").alias("id"), *sets)
-    units = store(described.join(chosen, ["id", *sets], "left_semi").dropDuplicates(["id", *sets])
+def _linked_units(docs: DataFrame, described: DataFrame, groups: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Component (``component``) of every unit (``node``) that has a link."""
+    chosen = groups.select(F.col("unit").alias("id"), *SETS)
+    units = store(described.join(chosen, ["id", *SETS], "left_semi").dropDuplicates(["id", *SETS])
                   .withColumnRenamed("id", "unit"), "near_duplicate_units")
 
     bands = units.select("unit", "n_shingles", F.explode("bands").alias("band"))
@@ -223,18 +209,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "band", "unit", "members", "volume", F.coalesce("component", "unit").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     rest = store(placed.join(mixed, "band", "left_semi"), "near_duplicate_bands")
-    if not rest.isEmpty():
-        few = rest.where(F.col("members") <= FEW)
-        x, y = few.alias("x"), few.alias("y")
-        pairs = x.join(y, F.col("x.band") == F.col("y.band")).where("x.component < y.component").select(
-            F.col("x.unit").alias("a"), F.col("y.unit").alias("b"))
-        more = _linked_pairs(pairs, units, texts, shingle, percent)
-        many = store(_linked_blocks(rest.where(F.col("members") > FEW), texts, shingle, percent), "near_duplicate_links")
-        components = store(connected_components(links.union(more).union(many)), "near_duplicate_components")
+    if rest.isEmpty():
+        return components
+    few = rest.where(F.col("members") <= FEW)
+    x, y = few.alias("x"), few.alias("y")
+    pairs = x.join(y, F.col("x.band") == F.col("y.band")).where("x.component < y.component").select(
+        F.col("x.unit").alias("a"), F.col("y.unit").alias("b"))
+    more = _linked_pairs(pairs, units, texts, shingle, percent)
+    many = store(_linked_blocks(rest.where(F.col("members") > FEW), texts, shingle, percent), "near_duplicate_links")
+    return connected_components(links.union(more).union(many))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """Component of near-duplicates for every document; one row for each input row.
+
+    Texts are linked if their sets of ``shingle`` lower-cased words (A to Z)
+    share ``percent`` of their union. Returns the id, ``n_shingles``,
+    ``component_id`` (the smallest id reachable over links) and ``kept``
+    (whether that is the document's own). Null, empty and blank texts link
+    with nothing. Rows that repeat an id count as one document in links. A
+    row without id is kept and has no component.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    described = store(_describe(docs, shingle, band_width(percent / 100)), "near_duplicate_sets")
+    groups = store(described.where("n_shingles > 0 and id is not null").groupBy(*SETS).agg(F.min("id").alias("unit")),
+                   "near_duplicate_units")
+    with passing_tables(docs.sparkSession):
+        components = store(_linked_units(docs, described, groups, shingle, percent), "near_duplicate_components", keep=True)
 
     placed = groups.join(components.withColumnRenamed("node", "unit"), "unit", "left").select(
-        *sets, F.coalesce("component", "unit").alias("component"))
-    return described.drop("registers", "bands").join(placed, sets, "left").select(
+        *SETS, F.coalesce("component", "unit").alias("component"))
+    return described.drop("registers", "bands").join(placed, SETS, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,13 +22,38 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
+# Folders written inside each open ``passing_tables`` block, outermost first.
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that ``store`` writes in this block once the block ends, also if it fails.
+
+    A result that is read later must be stored with ``keep``. Where blocks
+    are nested, it then lasts as long as the block around this one.
+    """
+    folders: list[str] = []
+    outer = _written.set((*_written.get(), folders))
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back, which cuts its lineage.
 
     A lost executor then costs a reread, not a recomputation. The folder is
-    new for every call.
+    new for every call and stays, unless ``passing_tables`` removes it.
     """
     path = run_dir(df.sparkSession, job)
+    blocks = _written.get()[:-1] if keep else _written.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
