@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm import mixing, near_duplicates, quality, secret_scan, tokens
-from trafficlens.llm.tables import read_table, store
+from trafficlens.llm.tables import passing_tables, read_table, store
 from trafficlens.session import run_dir
 
 
@@ -70,8 +70,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of the prepared corpus."""
+    """Token ids of the prepared corpus. Each stage's result stays in the shared folder; its working tables go."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"corpus/{name.replace(' ', '_')}")
+        with passing_tables(spark):
+            docs = store(stage(spark, docs, sf_dir), f"corpus/{name.replace(' ', '_')}", keep=True)
     return docs
